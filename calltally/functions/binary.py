@@ -103,23 +103,6 @@ def pad_right(b: Column) -> Column:
     return F.rpad(b, padded(F.length(b)).cast("int"), F.lit(b"\x00"))
 
 
-def dynamic_bytes(b: Column, offset_word: Column, n: Column):
-    """Decode an ABI ``bytes`` value whose offset (counted from byte 4) is in ``offset_word``.
-
-    Returns ``(ok, value)``: ``ok`` is true when the offset, the length word, the
-    bytes and their zero padding all lie inside ``n`` bytes of ``b`` and the
-    padding is zero. ``value`` is the bytes when ``ok``.
-    """
-    start = F.lit(4) + small_uint(offset_word)
-    body = start + F.lit(WORD)
-    length = small_uint(F.when(body <= n, at(b, start, WORD)))
-    pad = padded(length) - length
-    inside = body + padded(length) <= n
-    pad_ok = F.when(inside, at(b, body + length, pad) == at(zeros(WORD), F.lit(0), pad))
-    ok = F.coalesce(pad_ok, F.lit(False))
-    return ok, F.when(ok, at(b, body, length))
-
-
 def hex_lower(b: Column) -> Column:
     """``0x`` and lower-case hex of binary ``b``."""
     return F.concat(F.lit("0x"), F.lower(F.hex(b)))

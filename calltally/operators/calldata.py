@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from calltally.operators.staging import seal, with_bytes_arg
 from calltally.functions.binary import (
     BATCH_SELECTOR,
     EXEC_SELECTOR,
@@ -29,7 +30,6 @@ from calltally.functions.binary import (
     address_word_ok,
     at,
     byte_value,
-    dynamic_bytes,
     head_word,
     hex_lower,
     pad_right,
@@ -68,68 +68,69 @@ def decode_executions(tx: DataFrame, column: str = "input", keep: list[str] | No
     an offset, length or padding falls outside the input or the padding is not
     zero, else ``ok``. Fields are null unless ``ok``.
     """
-    inp = F.col(column)
-    n = F.length(inp)
+    keep = keep or ["tx_hash"]
+    inp = F.col("_in")
     w = [head_word(inp, i) for i in range(10)]
-    data_ok, data = dynamic_bytes(inp, w[2], n)
-    sig_ok, sig = dynamic_bytes(inp, w[9], n)
+    df = tx.select(*keep, F.col(column).alias("_in"))
+    df = with_bytes_arg(df, "_in", w[2], "_data")
+    df = with_bytes_arg(df, "_in", w[9], "_sig")
     op_ok = F.substring(w[3], 1, WORD - 1) == zeros(WORD - 1)
     ok = (
-        (n >= 4 + 10 * WORD)
+        (F.length(inp) >= 4 + 10 * WORD)
         & address_word_ok(w[0]) & address_word_ok(w[7]) & address_word_ok(w[8])
-        & op_ok & data_ok & sig_ok
+        & op_ok & F.col("_data_ok") & F.col("_sig_ok")
     )
     status = (
         F.when(~F.coalesce(starts_with(inp, EXEC_SELECTOR), F.lit(False)), "not_execution")
         .when(F.coalesce(ok, F.lit(False)), "ok")
         .otherwise("undecodable")
     )
-    decoded = tx.withColumn("status", status)
+    df = df.withColumn("status", status)
     is_ok = F.col("status") == "ok"
-    operation = F.when(is_ok, byte_value(F.substring(w[3], WORD, 1)))
-    return decoded.select(
-        *(keep or ["tx_hash"]),
+    df = df.withColumn("operation", F.when(is_ok, byte_value(F.substring(w[3], WORD, 1))))
+    return seal(df.select(
+        *keep,
         F.when(is_ok, word_address(w[0])).alias("to"),
         F.when(is_ok, w[1]).alias("value"),
-        F.when(is_ok, data).alias("data"),
-        operation.alias("operation"),
-        _operation_name(operation).alias("operation_name"),
+        F.when(is_ok, F.col("_data")).alias("data"),
+        "operation",
+        _operation_name(F.col("operation")).alias("operation_name"),
         F.when(is_ok, w[4]).alias("safe_tx_gas"),
         F.when(is_ok, w[5]).alias("base_gas"),
         F.when(is_ok, w[6]).alias("gas_price"),
         F.when(is_ok, word_address(w[7])).alias("gas_token"),
         F.when(is_ok, word_address(w[8])).alias("refund_receiver"),
-        F.when(is_ok, sig).alias("signatures"),
+        F.when(is_ok, F.col("_sig")).alias("signatures"),
         "status",
-    )
+    ))
 
 
-def execution_target(inp: Column):
-    """Decode only to, value and data of an execution call, as the batch decoder needs.
+def with_execution_target(df: DataFrame, source: str, name: str) -> DataFrame:
+    """Decode only to, value and data of the execution call in ``source``, as the batch decoder needs.
 
-    Returns ``(is_execution, decodes, to, data)``. The signatures part is not read,
-    and bytes after the whole call are ignored.
+    Adds ``name_is_exec``, ``name_decodes``, ``name_to`` and ``name_data``. The
+    signatures part is not read, and bytes after the whole call are ignored.
     """
-    n = F.length(inp)
-    w0, w2 = head_word(inp, 0), head_word(inp, 2)
-    data_ok, data = dynamic_bytes(inp, w2, n)
-    is_exec = F.coalesce(starts_with(inp, EXEC_SELECTOR), F.lit(False))
-    decodes = F.coalesce((n >= 4 + 3 * WORD) & address_word_ok(w0) & data_ok, F.lit(False))
-    return is_exec, decodes, F.when(decodes, word_address(w0)), F.when(decodes, data)
-
-
-def batch_payload(data: Column):
-    """Decode the ``bytes`` argument of a batch call held in ``data``.
-
-    Returns ``(ok, pointer, packed_length, packed)``: the pointer word after the
-    selector counts from byte 4 of ``data``; the packed bytes and their zero
-    padding must lie inside ``data``.
+    b = F.col(source)
+    df = with_bytes_arg(df, source, head_word(b, 2), f"{name}_raw")
+    decodes = (F.length(b) >= 4 + 3 * WORD) & address_word_ok(head_word(b, 0)) & F.col(f"{name}_raw_ok")
+    df = df.withColumn(f"{name}_is_exec", F.coalesce(starts_with(b, EXEC_SELECTOR), F.lit(False)))
+    df = df.withColumn(f"{name}_decodes", F.coalesce(decodes, F.lit(False)))
+    df = df.withColumn(f"{name}_to", F.when(F.col(f"{name}_decodes"), word_address(head_word(b, 0))))
+    df = df.withColumn(f"{name}_data", F.when(F.col(f"{name}_decodes"), F.col(f"{name}_raw")))
+    return df.drop(f"{name}_raw", f"{name}_raw_ok")
+
+
+def with_batch_payload(df: DataFrame, source: str, name: str) -> DataFrame:
+    """Decode the ``bytes`` argument of the batch call held in ``source``.
+
+    Adds ``name`` (the packed bytes), ``name_ok``, ``name_pointer`` and
+    ``name_length``. The pointer word after the selector counts from byte 4 of
+    ``source``; the packed bytes and their zero padding must lie inside it.
     """
-    dn = F.length(data)
-    pointer_word = at(data, F.lit(4), WORD)
-    ok, packed = dynamic_bytes(data, pointer_word, dn)
-    pointer = small_uint(pointer_word)
-    return ok, F.when(ok, pointer.cast("int")), F.when(ok, F.length(packed)), packed
+    pointer_word = at(F.col(source), F.lit(4), WORD)
+    df = with_bytes_arg(df, source, pointer_word, name)
+    return df.withColumn(f"{name}_pointer", F.when(F.col(f"{name}_ok"), small_uint(pointer_word).cast("int")))
 
 
 def unwrap(tx: DataFrame, column: str = "input") -> DataFrame:
@@ -139,28 +140,28 @@ def unwrap(tx: DataFrame, column: str = "input") -> DataFrame:
     ``invalid`` or ``ok``), ``_data`` (the execution's data when it decodes),
     ``payload_length``, ``pointer``, ``packed_length`` and ``packed``.
     """
-    is_exec, decodes, _, data = execution_target(F.col(column))
-    staged = tx.withColumn("_is_exec", is_exec).withColumn("_decodes", decodes).withColumn("_data", data)
+    keep = [c for c in tx.columns if c != column]
+    df = with_execution_target(tx.select(*keep, F.col(column).alias("_in")), "_in", "_x")
+    df = with_batch_payload(df.withColumnRenamed("_x_data", "_data"), "_data", "_p")
     d = F.col("_data")
-    ok, pointer, packed_length, packed = batch_payload(d)
     status = (
-        F.when(~F.col("_is_exec"), "not_execution")
-        .when(~F.col("_decodes"), "undecodable")
+        F.when(~F.col("_x_is_exec"), "not_execution")
+        .when(~F.col("_x_decodes"), "undecodable")
         .when(~F.coalesce(starts_with(d, BATCH_SELECTOR), F.lit(False)), "not_batch")
-        .when(~ok, "invalid")
+        .when(~F.col("_p_ok"), "invalid")
         .otherwise("ok")
     )
-    staged = staged.withColumn("status", status)
+    df = df.withColumn("status", status)
     is_ok = F.col("status") == "ok"
-    return staged.select(
-        *[c for c in tx.columns if c != column],
+    return seal(df.select(
+        *keep,
         "_data",
         F.when(is_ok, F.length(d)).alias("payload_length"),
-        F.when(is_ok, pointer).alias("pointer"),
-        F.when(is_ok, packed_length).alias("packed_length"),
-        F.when(is_ok, packed).alias("packed"),
+        F.when(is_ok, F.col("_p_pointer")).alias("pointer"),
+        F.when(is_ok, F.length("_p")).alias("packed_length"),
+        F.when(is_ok, F.col("_p")).alias("packed"),
         "status",
-    )
+    ))
 
 
 def unwrap_batches(tx: DataFrame, column: str = "input") -> DataFrame:
@@ -228,10 +229,10 @@ CALL_COLUMNS = [
 def walk(batches: DataFrame) -> DataFrame:
     """Add ``_offsets`` and ``_last_short`` to rows of :func:`unwrap` with status ``ok``."""
     plen = F.length("packed")
-    return batches.withColumn("_offsets", record_offsets(F.col("packed"))).withColumn(
+    return seal(batches.withColumn("_offsets", record_offsets(F.col("packed"))).withColumn(
         "_last_short",
         F.coalesce((plen - F.try_element_at("_offsets", F.lit(-1))) < MIN_RECORD, F.lit(False)),
-    )
+    ))
 
 
 def explode_calls(walked: DataFrame, on_truncated: str = REJECT, keep: list[str] | None = None) -> DataFrame:
@@ -288,9 +289,9 @@ def reject_outcomes(tx: DataFrame, column: str = "input") -> DataFrame:
     decode, data that is not a batch call, a batch pointer or length out of
     range, a last record shorter than an address, and an empty batch.
     """
-    unwrapped = unwrap(tx, column)
+    walked = walk(unwrap(tx, column))
     plen = F.length("packed")
-    last_short = F.coalesce((plen - F.try_element_at(record_offsets(F.col("packed")), F.lit(-1))) < MIN_RECORD, F.lit(False))
+    last_short = F.col("_last_short")
     status = F.col("status")
     outcome = (
         F.when(status == "not_execution", "not_execution")
@@ -309,9 +310,8 @@ def reject_outcomes(tx: DataFrame, column: str = "input") -> DataFrame:
         .when(last_short, REASON_SHORT_RECORD)
     )
     keep = [c for c in tx.columns if c != column]
-    return (
-        unwrapped.select(*keep, outcome.alias("outcome"), reason.alias("reason"))
-        .filter(F.col("outcome").isNotNull())
+    return seal(walked.select(*keep, outcome.alias("outcome"), reason.alias("reason"))).filter(
+        F.col("outcome").isNotNull()
     )
 
 
@@ -392,7 +392,7 @@ def build_batches(calls: DataFrame, router: bytes) -> DataFrame:
 
 __all__ = [
     "REJECT", "SALVAGE", "COMPLETE", "CALL_COLUMNS",
-    "decode_executions", "execution_target", "batch_payload", "unwrap", "unwrap_batches", "record_offsets",
+    "decode_executions", "with_execution_target", "with_batch_payload", "unwrap", "unwrap_batches", "record_offsets",
     "walk", "explode_calls", "inner_calls", "forwarded_addresses", "format_forwarded", "reject_outcomes",
     "format_rejects", "encode_execution", "roundtrip_audit", "encode_record_hex", "encode_batch_call",
     "build_batches",

@@ -17,9 +17,10 @@ SESSION_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "calltally") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "calltally",
+                  driver_memory: str = "8g") -> SparkSession:
     """Create or reuse a session with the settings the jobs assume (UTC, AQE on)."""
-    builder = SparkSession.builder.master(master).appName(app)
+    builder = SparkSession.builder.master(master).appName(app).config("spark.driver.memory", driver_memory)
     for key, value in SESSION_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
