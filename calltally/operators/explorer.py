@@ -10,6 +10,7 @@ and nested values arrive as their raw JSON text.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -195,14 +196,16 @@ def contract_catalog(responses: DataFrame, addresses: DataFrame | None = None) -
 
     With ``addresses`` (one lower-case ``address`` column of bounded size, such
     as a top-k list) only those replies and their implementations' are parsed:
-    the short list is broadcast to filter the reply table first.
+    the short list is broadcast to filter the reply table first, and the
+    bounded set of own replies is persisted so it is parsed once for both
+    the lookup and the implementation keys it yields.
     """
     parsed = parse_contract_responses(responses)
     if addresses is None:
         latest = latest_replies(parsed)
         return resolve_catalog(latest, latest)
     keys = F.broadcast(addresses.select(F.col("address").alias("_k")).distinct())
-    own = latest_replies(parsed.join(keys, F.col("address") == F.col("_k"), "left_semi"))
+    own = latest_replies(parsed.join(keys, F.col("address") == F.col("_k"), "left_semi")).persist(StorageLevel.MEMORY_AND_DISK)
     impl_keys = F.broadcast(own.select(F.col("implementation").alias("_k")).filter(F.col("_k").isNotNull()).distinct())
     impl = latest_replies(parsed.join(impl_keys, F.col("address") == F.col("_k"), "left_semi"))
     return resolve_catalog(own, impl)

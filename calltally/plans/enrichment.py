@@ -8,6 +8,7 @@ the addresses a report shows, and no large table is shuffled to meet it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,16 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def pin(df: DataFrame) -> DataFrame:
+    """Keep a bounded intermediate (a top-k list of at most k rows) for reuse.
+
+    The capped reports feed the same short list to several lookups; keeping
+    it means the ranking behind it runs once. It is persisted to memory and
+    disk, so a lost executor only recomputes its few rows from lineage.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _keys(df: DataFrame, column: str) -> DataFrame:
     """Lower-cased addresses of a bounded report, as a one-column ``address`` table."""
     return df.select(F.lower(F.col(column)).alias("address")).distinct()
@@ -95,7 +106,7 @@ def label_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days:
 
 
 def _capped_labelled(spark: SparkSession, data_dir: str, as_of, days: int, k: int) -> DataFrame:
-    top = S.top_k(_combined(spark, data_dir, as_of, days), "amount_of_times_interacted_with", "address", k)
+    top = pin(S.top_k(_combined(spark, data_dir, as_of, days), "amount_of_times_interacted_with", "address", k))
     return L.attach_custom_label(top, "address", _labels_for(spark, data_dir, _keys(top, "address")))
 
 
@@ -110,9 +121,13 @@ def contract_info_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     )
 
 
+def _pinned_info(spark: SparkSession, data_dir: str, as_of, days: int, k: int) -> DataFrame:
+    return pin(contract_info_report(spark, data_dir, as_of, days, k))
+
+
 def symbol_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = 30, k: int = CAP) -> DataFrame:
     """The contract-info report with token symbols: stored symbol or not-found for tokens, a placeholder else."""
-    info = contract_info_report(spark, data_dir, as_of, days, k)
+    info = _pinned_info(spark, data_dir, as_of, days, k)
     out = N.attach_symbols(info, "address", _symbols_for(spark, data_dir, _keys(info, "address")))
     return S.sort_by_count(out, "amount_of_times_interacted_with", "address").select(
         "address", "amount_of_times_interacted_with", "custom_label", "label", "contract_type", "token_symbol"
@@ -129,6 +144,7 @@ def enriched_combined(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, d
 
 def enrich_top(spark: SparkSession, data_dir: str, top: DataFrame, key: str) -> DataFrame:
     """Attach label, contract type, token symbol and custom label to a bounded report keyed by ``key``."""
+    top = pin(top)
     keys = _keys(top, key)
     catalog = EX.contract_catalog(_t(spark, data_dir, "explorer_responses"), keys)
     out = N.attach_contract_info(top, key, catalog)
@@ -179,7 +195,7 @@ def stage_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days:
     """Counts a run reports: inner addresses decoded, batches skipped, token rows removed, rows kept."""
     tx, system = _t(spark, data_dir, "wallet_tx"), _t(spark, data_dir, "system_contracts")
     batches = recent_batches_of(tx, system, as_of, days).select("tx_hash", "input")
-    symbols = symbol_report(spark, data_dir, as_of, days)
+    symbols = pin(symbol_report(spark, data_dir, as_of, days))
     parts = [
         C.forwarded_addresses(batches).select(F.lit("decoded_addresses").alias("k")),
         C.reject_outcomes(batches).select(F.lit("skipped_transactions").alias("k")),
@@ -223,8 +239,8 @@ def token_interactions(spark: SparkSession, data_dir: str, k: int = CAP) -> Data
     stats = all_time_stats_of(_t(spark, data_dir, "wallet_tx"), _t(spark, data_dir, "system_contracts"))
     typed = N.attach_contract_info(stats.transform(S.format_stats), "destination_contract",
                                    EX.contract_catalog(_t(spark, data_dir, "explorer_responses")))
-    tokens = S.top_k(typed.filter(F.col("contract_type") == EX.ERC20_TOKEN), "interaction_count",
-                     "destination_contract", k)
+    tokens = pin(S.top_k(typed.filter(F.col("contract_type") == EX.ERC20_TOKEN), "interaction_count",
+                         "destination_contract", k))
     out = N.attach_symbols(tokens, "destination_contract", _symbols_for(spark, data_dir, _keys(tokens, "destination_contract")))
     return S.sort_by_count(out, "interaction_count", "destination_contract").select(
         "destination_contract", "interaction_count", "unique_safe_wallets", "label", "token_symbol"
