@@ -21,7 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calltally.operators.staging import seal, with_bytes_arg
+from functools import lru_cache
+
+from calltally.operators.staging import apply_steps, seal, with_bytes_arg
 from calltally.functions.binary import (
     BATCH_SELECTOR,
     EXEC_SELECTOR,
@@ -60,20 +62,10 @@ def _operation_name(op: Column) -> Column:
     return F.when(op.isNull(), F.lit(None).cast("string")).when(op == 0, "CALL").otherwise("DELEGATE_CALL")
 
 
-def decode_executions(tx: DataFrame, column: str = "input", keep: list[str] | None = None) -> DataFrame:
-    """Split each execution call into its ten fields, with a status.
-
-    ``status`` is ``not_execution`` when the selector is wrong, ``undecodable``
-    when an address word has non-zero upper bytes, the operation exceeds 255, or
-    an offset, length or padding falls outside the input or the padding is not
-    zero, else ``ok``. Fields are null unless ``ok``.
-    """
-    keep = keep or ["tx_hash"]
+@lru_cache(maxsize=None)
+def _execution_fields() -> tuple[Column, list[Column]]:
     inp = F.col("_in")
     w = [head_word(inp, i) for i in range(10)]
-    df = tx.select(*keep, F.col(column).alias("_in"))
-    df = with_bytes_arg(df, "_in", w[2], "_data")
-    df = with_bytes_arg(df, "_in", w[9], "_sig")
     op_ok = F.substring(w[3], 1, WORD - 1) == zeros(WORD - 1)
     ok = (
         (F.length(inp) >= 4 + 10 * WORD)
@@ -85,24 +77,51 @@ def decode_executions(tx: DataFrame, column: str = "input", keep: list[str] | No
         .when(F.coalesce(ok, F.lit(False)), "ok")
         .otherwise("undecodable")
     )
-    df = df.withColumn("status", status)
     is_ok = F.col("status") == "ok"
-    df = df.withColumn("operation", F.when(is_ok, byte_value(F.substring(w[3], WORD, 1))))
-    return seal(df.select(
-        *keep,
+    operation = F.when(is_ok, byte_value(F.substring(w[3], WORD, 1)))
+    fields = [
         F.when(is_ok, word_address(w[0])).alias("to"),
         F.when(is_ok, w[1]).alias("value"),
         F.when(is_ok, F.col("_data")).alias("data"),
-        "operation",
-        _operation_name(F.col("operation")).alias("operation_name"),
+        operation.alias("operation"),
+        _operation_name(operation).alias("operation_name"),
         F.when(is_ok, w[4]).alias("safe_tx_gas"),
         F.when(is_ok, w[5]).alias("base_gas"),
         F.when(is_ok, w[6]).alias("gas_price"),
         F.when(is_ok, word_address(w[7])).alias("gas_token"),
         F.when(is_ok, word_address(w[8])).alias("refund_receiver"),
         F.when(is_ok, F.col("_sig")).alias("signatures"),
-        "status",
-    ))
+        F.col("status"),
+    ]
+    return status, fields
+
+
+def decode_executions(tx: DataFrame, column: str = "input", keep: list[str] | None = None) -> DataFrame:
+    """Split each execution call into its ten fields, with a status.
+
+    ``status`` is ``not_execution`` when the selector is wrong, ``undecodable``
+    when an address word has non-zero upper bytes, the operation exceeds 255, or
+    an offset, length or padding falls outside the input or the padding is not
+    zero, else ``ok``. Fields are null unless ``ok``.
+    """
+    keep = keep or ["tx_hash"]
+    status, fields = _execution_fields()
+    df = tx.select(*keep, F.col(column).alias("_in"))
+    df = with_bytes_arg(df, "_in", 4 + 2 * WORD, "_data")
+    df = with_bytes_arg(df, "_in", 4 + 9 * WORD, "_sig")
+    return seal(df.withColumn("status", status).select(*keep, *fields))
+
+
+@lru_cache(maxsize=None)
+def _execution_target_steps(source: str, name: str):
+    b = F.col(source)
+    decodes = (F.length(b) >= 4 + 3 * WORD) & address_word_ok(head_word(b, 0)) & F.col(f"{name}_raw_ok")
+    return (
+        (f"{name}_is_exec", F.coalesce(starts_with(b, EXEC_SELECTOR), F.lit(False))),
+        (f"{name}_decodes", F.coalesce(decodes, F.lit(False))),
+        (f"{name}_to", F.when(F.col(f"{name}_decodes"), word_address(head_word(b, 0)))),
+        (f"{name}_data", F.when(F.col(f"{name}_decodes"), F.col(f"{name}_raw"))),
+    )
 
 
 def with_execution_target(df: DataFrame, source: str, name: str) -> DataFrame:
@@ -111,38 +130,28 @@ def with_execution_target(df: DataFrame, source: str, name: str) -> DataFrame:
     Adds ``name_is_exec``, ``name_decodes``, ``name_to`` and ``name_data``. The
     signatures part is not read, and bytes after the whole call are ignored.
     """
-    b = F.col(source)
-    df = with_bytes_arg(df, source, head_word(b, 2), f"{name}_raw")
-    decodes = (F.length(b) >= 4 + 3 * WORD) & address_word_ok(head_word(b, 0)) & F.col(f"{name}_raw_ok")
-    df = df.withColumn(f"{name}_is_exec", F.coalesce(starts_with(b, EXEC_SELECTOR), F.lit(False)))
-    df = df.withColumn(f"{name}_decodes", F.coalesce(decodes, F.lit(False)))
-    df = df.withColumn(f"{name}_to", F.when(F.col(f"{name}_decodes"), word_address(head_word(b, 0))))
-    df = df.withColumn(f"{name}_data", F.when(F.col(f"{name}_decodes"), F.col(f"{name}_raw")))
-    return df.drop(f"{name}_raw", f"{name}_raw_ok")
+    df = with_bytes_arg(df, source, 4 + 2 * WORD, f"{name}_raw")
+    return apply_steps(df, _execution_target_steps(source, name)).drop(f"{name}_raw", f"{name}_raw_ok")
+
+
+@lru_cache(maxsize=None)
+def _pointer(source: str, name: str) -> Column:
+    return F.when(F.col(f"{name}_ok"), small_uint(at(F.col(source), F.lit(4), WORD)).cast("int"))
 
 
 def with_batch_payload(df: DataFrame, source: str, name: str) -> DataFrame:
     """Decode the ``bytes`` argument of the batch call held in ``source``.
 
-    Adds ``name`` (the packed bytes), ``name_ok``, ``name_pointer`` and
-    ``name_length``. The pointer word after the selector counts from byte 4 of
-    ``source``; the packed bytes and their zero padding must lie inside it.
+    Adds ``name`` (the packed bytes), ``name_ok`` and ``name_pointer``. The
+    pointer word after the selector counts from byte 4 of ``source``; the
+    packed bytes and their zero padding must lie inside it.
     """
-    pointer_word = at(F.col(source), F.lit(4), WORD)
-    df = with_bytes_arg(df, source, pointer_word, name)
-    return df.withColumn(f"{name}_pointer", F.when(F.col(f"{name}_ok"), small_uint(pointer_word).cast("int")))
-
+    df = with_bytes_arg(df, source, 4, name)
+    return df.withColumn(f"{name}_pointer", _pointer(source, name))
 
-def unwrap(tx: DataFrame, column: str = "input") -> DataFrame:
-    """Unwrap batch transactions, keeping internal columns for the reject rules.
 
-    Adds ``status`` (``not_execution``, ``undecodable``, ``not_batch``,
-    ``invalid`` or ``ok``), ``_data`` (the execution's data when it decodes),
-    ``payload_length``, ``pointer``, ``packed_length`` and ``packed``.
-    """
-    keep = [c for c in tx.columns if c != column]
-    df = with_execution_target(tx.select(*keep, F.col(column).alias("_in")), "_in", "_x")
-    df = with_batch_payload(df.withColumnRenamed("_x_data", "_data"), "_data", "_p")
+@lru_cache(maxsize=None)
+def _unwrap_exprs() -> tuple[Column, list[Column]]:
     d = F.col("_data")
     status = (
         F.when(~F.col("_x_is_exec"), "not_execution")
@@ -151,17 +160,30 @@ def unwrap(tx: DataFrame, column: str = "input") -> DataFrame:
         .when(~F.col("_p_ok"), "invalid")
         .otherwise("ok")
     )
-    df = df.withColumn("status", status)
     is_ok = F.col("status") == "ok"
-    return seal(df.select(
-        *keep,
-        "_data",
+    fields = [
+        F.col("_data"),
         F.when(is_ok, F.length(d)).alias("payload_length"),
         F.when(is_ok, F.col("_p_pointer")).alias("pointer"),
         F.when(is_ok, F.length("_p")).alias("packed_length"),
         F.when(is_ok, F.col("_p")).alias("packed"),
-        "status",
-    ))
+        F.col("status"),
+    ]
+    return status, fields
+
+
+def unwrap(tx: DataFrame, column: str = "input") -> DataFrame:
+    """Unwrap batch transactions, keeping internal columns for the reject rules.
+
+    Adds ``status`` (``not_execution``, ``undecodable``, ``not_batch``,
+    ``invalid`` or ``ok``), ``_data`` (the execution's data when it decodes),
+    ``payload_length``, ``pointer``, ``packed_length`` and ``packed``.
+    """
+    keep = [c for c in tx.columns if c != column]
+    df = with_execution_target(tx.select(*keep, F.col(column).alias("_in")), "_in", "_x")
+    df = with_batch_payload(df.withColumnRenamed("_x_data", "_data"), "_data", "_p")
+    status, fields = _unwrap_exprs()
+    return seal(df.withColumn("status", status).select(*keep, *fields))
 
 
 def unwrap_batches(tx: DataFrame, column: str = "input") -> DataFrame:
@@ -169,13 +191,15 @@ def unwrap_batches(tx: DataFrame, column: str = "input") -> DataFrame:
     return unwrap(tx, column).select("tx_hash", "payload_length", "pointer", "packed_length", "packed", "status")
 
 
-def record_offsets(packed: Column) -> Column:
+@lru_cache(maxsize=None)
+def record_offsets(packed_column: str = "packed") -> Column:
     """Start offsets of the packed records, found by folding a cursor over the bytes.
 
     Each step reads the data length word at ``cursor + 53``; a length that is
     missing or above 2^32 moves the cursor past the end, which ends the walk.
     The fold runs ``len div 85 + 1`` steps, enough for any walk.
     """
+    packed = F.col(packed_column)
     plen = F.length(packed).cast("bigint")
     steps = F.array_repeat(F.lit(0), (F.floor(plen / RECORD_HEAD) + 1).cast("int"))
     init = F.struct(F.lit(0).cast("bigint").alias("cur"), F.array().cast("array<int>").alias("offs"))
@@ -190,8 +214,10 @@ def record_offsets(packed: Column) -> Column:
     return F.aggregate(steps, init, step, lambda acc: acc["offs"])
 
 
-def _records(packed: Column, offsets: Column) -> Column:
+@lru_cache(maxsize=None)
+def _records(packed_column: str = "packed", offsets_column: str = "_offsets") -> Column:
     """One struct per record offset with the sliced fields and cut flags."""
+    packed, offsets = F.col(packed_column), F.col(offsets_column)
     plen = F.length(packed).cast("bigint")
 
     def one(o: Column, i: Column) -> Column:
@@ -228,11 +254,13 @@ CALL_COLUMNS = [
 
 def walk(batches: DataFrame) -> DataFrame:
     """Add ``_offsets`` and ``_last_short`` to rows of :func:`unwrap` with status ``ok``."""
+    return seal(batches.withColumn("_offsets", record_offsets()).withColumn("_last_short", _last_short()))
+
+
+@lru_cache(maxsize=None)
+def _last_short() -> Column:
     plen = F.length("packed")
-    return seal(batches.withColumn("_offsets", record_offsets(F.col("packed"))).withColumn(
-        "_last_short",
-        F.coalesce((plen - F.try_element_at("_offsets", F.lit(-1))) < MIN_RECORD, F.lit(False)),
-    ))
+    return F.coalesce((plen - F.try_element_at("_offsets", F.lit(-1))) < MIN_RECORD, F.lit(False))
 
 
 def explode_calls(walked: DataFrame, on_truncated: str = REJECT, keep: list[str] | None = None) -> DataFrame:
@@ -247,18 +275,24 @@ def explode_calls(walked: DataFrame, on_truncated: str = REJECT, keep: list[str]
     df = walked
     if on_truncated == REJECT:
         df = df.filter(~F.col("_last_short"))
-    rows = df.select(*keep, F.inline(_records(F.col("packed"), F.col("_offsets"))))
+    rows = df.select(*keep, F.inline(_records()))
     if on_truncated == SALVAGE:
         rows = rows.filter(F.col("_has_address"))
     elif on_truncated == COMPLETE:
         rows = rows.filter(F.col("_whole"))
     elif on_truncated != REJECT:
         raise ValueError(f"unknown truncation mode {on_truncated!r}")
-    return rows.select(
-        *keep, "call_index", "byte_offset", "operation", _operation_kind(F.col("operation")).alias("operation_name"),
-        "to", "value", "data_length", "data",
+    return rows.select(*keep, *_call_fields())
+
+
+@lru_cache(maxsize=None)
+def _call_fields() -> list[Column]:
+    return [
+        F.col("call_index"), F.col("byte_offset"), F.col("operation"),
+        _operation_kind(F.col("operation")).alias("operation_name"),
+        F.col("to"), F.col("value"), F.col("data_length"), F.col("data"),
         F.when(F.length("data") >= 4, F.substring("data", 1, 4)).alias("selector"),
-    )
+    ]
 
 
 def inner_calls(tx: DataFrame, on_truncated: str = REJECT, keep: list[str] | None = None) -> DataFrame:
@@ -282,14 +316,8 @@ def format_forwarded(forwarded: DataFrame) -> DataFrame:
     return forwarded.select("tx_hash", "call_index", hex_lower(F.col("to")).alias("forwarded_to_address"))
 
 
-def reject_outcomes(tx: DataFrame, column: str = "input") -> DataFrame:
-    """Each batch transaction that yields no forwarded address, with outcome and reason.
-
-    First match wins: not an execution call, execution fields that do not
-    decode, data that is not a batch call, a batch pointer or length out of
-    range, a last record shorter than an address, and an empty batch.
-    """
-    walked = walk(unwrap(tx, column))
+@lru_cache(maxsize=None)
+def _reject_exprs() -> tuple[Column, Column]:
     plen = F.length("packed")
     last_short = F.col("_last_short")
     status = F.col("status")
@@ -309,10 +337,20 @@ def reject_outcomes(tx: DataFrame, column: str = "input") -> DataFrame:
         .when(plen == 0, F.lit(None).cast("string"))
         .when(last_short, REASON_SHORT_RECORD)
     )
+    return outcome.alias("outcome"), reason.alias("reason")
+
+
+def reject_outcomes(tx: DataFrame, column: str = "input") -> DataFrame:
+    """Each batch transaction that yields no forwarded address, with outcome and reason.
+
+    First match wins: not an execution call, execution fields that do not
+    decode, data that is not a batch call, a batch pointer or length out of
+    range, a last record shorter than an address, and an empty batch.
+    """
+    walked = walk(unwrap(tx, column))
+    outcome, reason = _reject_exprs()
     keep = [c for c in tx.columns if c != column]
-    return seal(walked.select(*keep, outcome.alias("outcome"), reason.alias("reason"))).filter(
-        F.col("outcome").isNotNull()
-    )
+    return seal(walked.select(*keep, outcome, reason)).filter(F.col("outcome").isNotNull())
 
 
 def format_rejects(rejects: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calltally.operators.staging import seal
+from functools import lru_cache
+
+from calltally.operators.staging import apply_steps, seal
 
 STRICT = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false", "allowNonNumericNumbers": "true"}
 
@@ -56,20 +58,14 @@ def json_object(text: Column) -> Column:
     return F.when(F.size(parsed) == 1, F.try_element_at(parsed, F.lit(1)))
 
 
-def parse_contract_responses(responses: DataFrame) -> DataFrame:
-    """Flatten each stored reply into fetch status, message, name, implementation and ABI.
-
-    ``fetch_status``, first match wins: ``request_failed`` (request failed, or
-    the body is null or not strict JSON), ``parse_error`` (not an object, or no
-    ``status``), ``api_error`` (status ``'0'``), ``parse_error`` (``result`` is
-    not a non-empty array whose first element is an object), else ``ok``.
-    """
+@lru_cache(maxsize=None)
+def _parse_steps():
     body = F.col("body")
-    staged = (
-        responses.withColumn("_strict", is_strict_json(body))
-        .withColumn("_obj", F.when(F.col("_strict"), json_object(body)))
-        .withColumn("_results", F.when(F.col("_obj").isNotNull(),
-                                       F.from_json(body, "struct<result:array<map<string,string>>>", STRICT)["result"]))
+    steps = (
+        ("_strict", is_strict_json(body)),
+        ("_obj", F.when(F.col("_strict"), json_object(body))),
+        ("_results", F.when(F.col("_obj").isNotNull(),
+                            F.from_json(body, "struct<result:array<map<string,string>>>", STRICT)["result"])),
     )
     obj, first = F.col("_obj"), F.try_element_at(F.col("_results"), F.lit(1))
     has_status = F.coalesce(F.map_contains_key(obj, "status"), F.lit(False))
@@ -81,37 +77,44 @@ def parse_contract_responses(responses: DataFrame) -> DataFrame:
         .when(first.isNull(), "parse_error")
         .otherwise("ok")
     )
-    staged = staged.withColumn("fetch_status", fetch_status).withColumn("_first", first)
+    steps = steps + (("fetch_status", fetch_status), ("_first", first))
     ok = F.col("fetch_status") == "ok"
     f = F.col("_first")
     message = F.when(
         F.col("fetch_status") == "api_error",
         F.when(F.map_contains_key(obj, "result"), obj["result"]).otherwise(F.lit(NO_RESULT)),
     )
-    return seal(staged.select(
+    fields = [
         F.lower("address").alias("address"),
-        "fetched_at",
+        F.col("fetched_at"),
         status.alias("api_status"),
-        "fetch_status",
+        F.col("fetch_status"),
         message.alias("message"),
         F.when(ok, F.nullif(f["ContractName"], F.lit(""))).alias("contract_name"),
         F.when(ok, F.lower(F.nullif(f["Implementation"], F.lit("")))).alias("implementation"),
         F.when(ok, f["ABI"]).alias("abi"),
         F.when(ok, F.map_contains_key(f, "ABI")).alias("has_abi"),
-    ))
+    ]
+    return steps, fields
 
 
-def with_abi_class(df: DataFrame, abi_column: str = "abi", name: str = "abi_class") -> DataFrame:
-    """Add the class of an ABI text, by the function and event names it declares.
+def parse_contract_responses(responses: DataFrame) -> DataFrame:
+    """Flatten each stored reply into fetch status, message, name, implementation and ABI.
 
-    First match wins: not verified (null, empty or the not-verified text); ABI
-    parse error (not strict JSON, or not an array of objects); response parse
-    error (an item without ``type``, or a function or event without ``name``);
-    ERC20 token (all required function and event names); other contract.
+    ``fetch_status``, first match wins: ``request_failed`` (request failed, or
+    the body is null or not strict JSON), ``parse_error`` (not an object, or no
+    ``status``), ``api_error`` (status ``'0'``), ``parse_error`` (``result`` is
+    not a non-empty array whose first element is an object), else ``ok``.
     """
+    steps, fields = _parse_steps()
+    return seal(apply_steps(responses, steps).select(*fields))
+
+
+@lru_cache(maxsize=None)
+def _abi_class_expr(abi_column: str) -> tuple[Column, Column]:
     abi = F.col(abi_column)
     wrapped = _wrapped(abi, "array<map<string,string>>")
-    df = df.withColumn("_items", F.when(F.size(wrapped) == 1, F.try_element_at(wrapped, F.lit(1))))
+    items_expr = F.when(F.size(wrapped) == 1, F.try_element_at(wrapped, F.lit(1)))
     items = F.col("_items")
     named = F.filter(items, lambda i: i["type"].isin("function", "event"))
     missing_key = F.exists(items, lambda i: ~F.map_contains_key(i, "type")) | F.exists(
@@ -129,7 +132,19 @@ def with_abi_class(df: DataFrame, abi_column: str = "abi", name: str = "abi_clas
         .when(is_token, ERC20_TOKEN)
         .otherwise(OTHER_CONTRACT)
     )
-    return df.withColumn(name, cls).drop("_items")
+    return items_expr, cls
+
+
+def with_abi_class(df: DataFrame, abi_column: str = "abi", name: str = "abi_class") -> DataFrame:
+    """Add the class of an ABI text, by the function and event names it declares.
+
+    First match wins: not verified (null, empty or the not-verified text); ABI
+    parse error (not strict JSON, or not an array of objects); response parse
+    error (an item without ``type``, or a function or event without ``name``);
+    ERC20 token (all required function and event names); other contract.
+    """
+    items, cls = _abi_class_expr(abi_column)
+    return df.withColumn("_items", items).withColumn(name, cls).drop("_items")
 
 
 def classify_abis(parsed: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ narrowest projection that still answers the question.
 from __future__ import annotations
 
 import datetime as dt
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,16 @@ def ts_literal(value: dt.datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+@lru_cache(maxsize=None)
+def _successful() -> Column:
+    return (
+        (F.col("method") == EXEC_METHOD)
+        & (F.col("success") == F.lit(True))
+        & F.col("input").isNotNull()
+        & (F.length("input") >= 36)
+    )
+
+
 def successful_executions(tx: DataFrame) -> DataFrame:
     """Rows that are successful execution calls with calldata long enough to hold a destination.
 
@@ -40,14 +51,10 @@ def successful_executions(tx: DataFrame) -> DataFrame:
     (null fails) and ``input`` must hold at least 36 bytes. The selector is not
     checked. The first two predicates reach the Parquet scan.
     """
-    return tx.filter(
-        (F.col("method") == EXEC_METHOD)
-        & (F.col("success") == F.lit(True))
-        & F.col("input").isNotNull()
-        & (F.length("input") >= 36)
-    )
+    return tx.filter(_successful())
 
 
+@lru_cache(maxsize=None)
 def destination() -> Column:
     """The call's destination: input bytes 17-36, counted from 1."""
     return F.substring("input", 17, DESTINATION_BYTES)

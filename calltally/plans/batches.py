@@ -16,7 +16,7 @@ from calltally.functions.binary import BATCH_SELECTOR, hex_lower, starts_with
 from calltally.operators import calldata as C
 from calltally.operators import stats as S
 from calltally.operators import transactions as X
-from calltally.plans.rankings import batch_transactions_of, recent_batches_of, recent_direct_stats_of
+from calltally.plans.rankings import batch_transactions_of, split_calls_of
 from calltally.sources import export as E
 from calltally.sources.tables import read_table
 
@@ -218,10 +218,16 @@ def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def combined_counts_of(tx: DataFrame, system: DataFrame, as_of, days: int = 30) -> DataFrame:
-    """Direct plus forwarded calls per address over the trailing window, unsorted."""
-    direct = recent_direct_stats_of(tx, system, as_of, days)
-    batches = recent_batches_of(tx, system, as_of, days).select("tx_hash", "input")
-    fwd = S.forwarded_counts(C.forwarded_addresses(batches))
+    """Direct plus forwarded calls per address over the trailing window, unsorted.
+
+    One scan and one de-duplicating shuffle feed both branches; the direct
+    branch counts non-router destinations, the batch branch decodes router
+    transactions, and both are aggregated by address before the full join.
+    """
+    calls = split_calls_of(X.trailing_time(tx, as_of, days), system)
+    direct = S.destination_stats(
+        calls.filter(~F.col("is_router")).transform(X.non_zero_destination).drop("is_router", "input"))
+    fwd = S.forwarded_counts(C.forwarded_addresses(calls.filter("is_router").select("tx_hash", "input")))
     return S.merge_counts(direct, fwd)
 
 
