@@ -152,14 +152,15 @@ def enrich_top(spark: SparkSession, data_dir: str, top: DataFrame, key: str) ->
     return L.attach_custom_label(out, key, _labels_for(spark, data_dir, keys))
 
 
-def _top_all_time(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
+def top_all_time(spark: SparkSession, data_dir: str, k: int = CAP) -> DataFrame:
+    """The all-time top ``k`` destinations, formatted for the report."""
     stats = all_time_stats_of(_t(spark, data_dir, "wallet_tx"), _t(spark, data_dir, "system_contracts"))
     return S.top_k(stats.transform(S.format_stats), "interaction_count", "destination_contract", k)
 
 
 def enriched_all_time(spark: SparkSession, data_dir: str, k: int = CAP) -> DataFrame:
     """The all-time top ``k`` with label, contract type, token symbol and custom label, tokens then removed."""
-    out = enrich_top(spark, data_dir, _top_all_time(spark, data_dir, k), "destination_contract")
+    out = enrich_top(spark, data_dir, top_all_time(spark, data_dir, k), "destination_contract")
     out = out.transform(N.drop_tokens).transform(N.placeholder_to_null)
     return S.sort_by_count(out, "interaction_count", "destination_contract").select(
         *S.STATS_COLUMNS, "label", "contract_type", "token_symbol", "custom_label"

@@ -17,10 +17,15 @@ SESSION_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "calltally",
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "calltally",
                   driver_memory: str = "8g") -> SparkSession:
-    """Create or reuse a session with the settings the jobs assume (UTC, AQE on)."""
-    builder = SparkSession.builder.master(master).appName(app).config("spark.driver.memory", driver_memory)
+    """Create or reuse a session with the settings the jobs assume (UTC, AQE on).
+
+    ``master=None`` leaves the master and driver memory to ``spark-submit``.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master is not None:
+        builder = builder.master(master).config("spark.driver.memory", driver_memory)
     for key, value in SESSION_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
