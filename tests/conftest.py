@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 
@@ -8,6 +9,8 @@ from calltally.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8)
+    if not (session.sparkContext.getCheckpointDir() or session.conf.get("spark.checkpoint.dir", None)):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="calltally-tests-"))
     yield session
 
 
