@@ -311,19 +311,21 @@ def _nested_batches(calls: DataFrame, system: DataFrame) -> DataFrame:
     return walked.withColumn("_expands", F.coalesce(expands, F.lit(False)))
 
 
-def deep_calls_of(calls: DataFrame, system: DataFrame, max_depth: int = 64) -> DataFrame:
+def deep_calls_of(calls: DataFrame, system: DataFrame) -> DataFrame:
     """Replace every call that is itself a decodable batch by its records, to any depth.
 
     ``calls`` are depth-1 inner calls (``tx_hash, call_index, to, data``). Each
     round expands only the calls the previous round produced, and stops when
     none is a batch; a nested batch that fails to decode, or holds no record,
-    stays as a leaf. Lineage is cut with ``checkpoint`` between rounds.
+    stays as a leaf. A record's data is a strict part of its batch's bytes, so
+    every round shortens the data being unpacked and the loop always ends.
+    Lineage is cut with ``checkpoint`` between rounds.
     """
     frontier = calls.select(
         "tx_hash", F.array(F.col("call_index")).alias("path"), F.lit(1).alias("depth"), "to", "data"
     )
     leaves = []
-    for _ in range(max_depth):
+    while True:
         walked = _nested_batches(frontier, system).checkpoint()
         leaves.append(walked.filter(~F.col("_expands")).select("tx_hash", "path", "depth", "to"))
         parents = walked.filter("_expands")

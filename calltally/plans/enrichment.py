@@ -269,7 +269,9 @@ def proxy_chain_resolution(spark: SparkSession, data_dir: str, max_hops: int | N
     one link; a chain ends at a missing reply, a failed reply, a contract with
     no implementation, or an address already on its path. Finished chains are
     set aside, lineage is cut with ``checkpoint`` every round, and the loop ends
-    when no chain is left, which cycle detection guarantees.
+    when no chain is left, which cycle detection guarantees. With ``max_hops``
+    the chains still moving after that many rounds are returned as
+    ``unfinished`` at the address they reached, so no address is dropped.
     """
     latest = EX.latest_replies(EX.parse_contract_responses(_t(spark, data_dir, "explorer_responses"))).select(
         F.col("address").alias("_r"), F.col("fetch_status").alias("_fs"), F.col("implementation").alias("_impl"),
@@ -302,7 +304,11 @@ def proxy_chain_resolution(spark: SparkSession, data_dir: str, max_hops: int | N
             (F.col("hops") + 1).alias("hops"),
         )
         rounds += 1
-        if state.isEmpty() or (max_hops is not None and rounds >= max_hops):
+        if state.isEmpty():
+            break
+        if max_hops is not None and rounds >= max_hops:
+            done.append(state.select("address", F.col("cur").alias("final_address"), "hops",
+                                     F.lit("unfinished").alias("end"), F.lit(None).cast("string").alias("final_type")))
             break
     out = done[0]
     for part in done[1:]:
