@@ -18,12 +18,62 @@ from calltally.operators import calldata as C
 from calltally.operators import stats as S
 from calltally.operators import transactions as X
 from calltally.plans.batches import batch_outcomes
-from calltally.plans.rankings import all_time_stats_of, batch_transactions_of
+from calltally.plans.rankings import (ALL_TIME_RANKING_SQL, CALL_DESTINATIONS_SQL, SUCCESSFUL_EXECUTIONS_SQL,
+                                      all_time_stats_of, batch_transactions_of)
 from calltally.sources.tables import read_table
 
 WINDOW_DAYS = 30
 RANK_BUCKETS = 64
 
+# Reference SQL (DuckDB, over views named as the tables) for the audits and time series that need no decoding.
+DAILY_DESTINATION_ACTIVITY_SQL = f"""
+WITH calls AS ({CALL_DESTINATIONS_SQL})
+SELECT block_date, '0x' || hex(destination) AS destination_contract, count(*) AS interaction_count,
+       count(DISTINCT safe_wallet) AS unique_safe_wallets
+FROM calls
+WHERE hex(destination) NOT IN (SELECT hex(address) FROM system_contracts WHERE excluded)
+GROUP BY block_date, destination
+"""
+
+NEW_CONTRACTS_BY_WEEK_SQL = f"""
+WITH stats AS ({ALL_TIME_RANKING_SQL}),
+weeks AS (
+  SELECT CAST(date_trunc('week', first_interaction_date) AS DATE) AS week_start, count(*) AS new_contracts
+  FROM stats GROUP BY 1
+)
+SELECT week_start, new_contracts, CAST(sum(new_contracts) OVER (ORDER BY week_start) AS BIGINT) AS total_contracts
+FROM weeks
+"""
+
+DUPLICATE_TX_AUDIT_SQL = """
+WITH variants AS (
+  SELECT tx_hash, count(*) AS n FROM (
+    SELECT DISTINCT tx_hash, address, block_time, block_date, block_number, method, success, input FROM wallet_tx
+  ) d GROUP BY tx_hash
+)
+SELECT w.tx_hash, count(*) AS copies, count(DISTINCT loaded_at) AS distinct_loads,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at, max(v.n) > 1 AS differing
+FROM wallet_tx w JOIN variants v ON w.tx_hash = v.tx_hash
+GROUP BY w.tx_hash
+HAVING count(*) > 1
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT CAST(loaded_at AS DATE) AS load_date, count(*) AS loaded_rows,
+       count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(block_time) > 86400000000) AS late_rows,
+       CAST(max(floor((epoch_us(loaded_at) - epoch_us(block_time)) / 1000000.0)) AS BIGINT) AS max_delay_seconds
+FROM wallet_tx
+GROUP BY 1
+"""
+
+WALLET_VERSION_ACTIVITY_SQL = f"""
+WITH wallets AS (SELECT address, min(version) AS version FROM safe_wallets GROUP BY address),
+sent AS (SELECT address, count(DISTINCT tx_hash) AS n FROM ({SUCCESSFUL_EXECUTIONS_SQL}) s GROUP BY address)
+SELECT version, count(*) AS wallets, count(n) AS active_wallets, CAST(coalesce(sum(n), 0) AS BIGINT) AS transactions
+FROM wallets LEFT JOIN sent ON wallets.address = sent.address
+GROUP BY version
+"""
+
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
