@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ADDRESS_TEXT = "^0x[0-9a-f]{40}$"
+ADDRESS_TEXT = r"^0x[0-9a-f]{40}\z"  # \z: the very end; Java's $ also matches before a final line break
 
 
 def normalized_label_addresses(accounts: DataFrame, tokens: DataFrame) -> DataFrame:

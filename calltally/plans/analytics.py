@@ -17,6 +17,7 @@ from calltally.functions.binary import hex_lower, hex_upper, zeros
 from calltally.operators import calldata as C
 from calltally.operators import stats as S
 from calltally.operators import transactions as X
+from calltally.operators.labels import ADDRESS_TEXT
 from calltally.plans.batches import batch_outcomes
 from calltally.plans.rankings import (ALL_TIME_RANKING_SQL, CALL_DESTINATIONS_SQL, SUCCESSFUL_EXECUTIONS_SQL,
                                       all_time_stats_of, batch_transactions_of)
@@ -82,7 +83,7 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def _protocol_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The protocol map keyed by address bytes (well-formed addresses only); repeats count once."""
     pm = _t(spark, data_dir, "protocol_map").select(F.lower("address").alias("a"), "protocol")
-    pm = pm.filter(F.col("a").rlike("^0x[0-9a-f]{40}$"))
+    pm = pm.filter(F.col("a").rlike(ADDRESS_TEXT))
     return pm.groupBy(F.unhex(F.substring("a", 3, 40)).alias("_pk")).agg(F.min("protocol").alias("protocol"))
 
 

@@ -24,6 +24,28 @@ from calltally.sources.tables import read_table
 
 CAP = 100
 
+# Reference SQL (DuckDB, over views named as the tables) for the label lookups.
+NORMALIZED_LABEL_ADDRESSES_SQL = """
+SELECT source, line_no, address_key,
+       CASE WHEN regexp_full_match(address_key, '0x[0-9a-f]{40}') THEN unhex(substr(address_key, 3, 40)) END
+         AS address_bytes,
+       label
+FROM (
+  SELECT 'account' AS source, line_no, lower(address) AS address_key, label FROM account_labels
+  UNION ALL
+  SELECT 'token' AS source, line_no, lower(address) AS address_key, label FROM token_labels
+) lines
+"""
+
+FIRST_LABELS_SQL = f"""
+WITH lines AS ({NORMALIZED_LABEL_ADDRESSES_SQL}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY source, address_key ORDER BY line_no) AS r FROM lines)
+SELECT k.address_key, a.label AS account_label, t.label AS token_label, coalesce(a.label, t.label) AS custom_label
+FROM (SELECT DISTINCT address_key FROM lines) k
+LEFT JOIN ranked a ON a.address_key = k.address_key AND a.source = 'account' AND a.r = 1
+LEFT JOIN ranked t ON t.address_key = k.address_key AND t.source = 'token' AND t.r = 1
+"""
+
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)

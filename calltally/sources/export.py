@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from calltally.sources.tables import SCHEMAS, table_path
 
-HEX_DIGITS = "^[0-9a-fA-F]*$"
+HEX_DIGITS = r"^[0-9a-fA-F]*\z"  # \z: the very end; Java's $ also matches before a final line break
 _WS = "\\s"  # ASCII white space: space, tab, line feed, carriage return, vertical tab, form feed
 
 
