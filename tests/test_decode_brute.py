@@ -98,3 +98,51 @@ def test_combined_report_matches_sql_plus_plain_decoder(spark, data_root, folder
     want = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))
     got = [tuple(r) for r in B.combined_interactions(spark, data_dir).collect()]
     assert got == want
+
+
+def execution_fields(b: bytes):
+    """The ten execution fields and status of one input, decoded from the ten-word layout."""
+    if not b.startswith(EXEC):
+        return "not_execution", None
+    words = [b[4 + 32 * i:36 + 32 * i] for i in range(10)]
+    data, sig = _bytes_arg(b, 4 + 2 * 32), _bytes_arg(b, 4 + 9 * 32)
+    ok = (len(b) >= 4 + 10 * 32 and not any(words[0][:12]) and not any(words[7][:12]) and not any(words[8][:12])
+          and not any(words[3][:31]) and data is not None and sig is not None)
+    if not ok:
+        return "undecodable", None
+    op = words[3][31]
+    return "ok", (words[0][12:], words[1], data, op, "CALL" if op == 0 else "DELEGATE_CALL", words[4], words[5],
+                  words[6], words[7][12:], words[8][12:], sig)
+
+
+def _b(x):
+    return bytes(x) if isinstance(x, (bytes, bytearray, memoryview)) else x
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_execution_fields_and_unwrapping_match_a_plain_decoder(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    con = duckdb.connect()
+    for t in ["wallet_tx", "system_contracts"]:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
+    want = {h: execution_fields(bytes(i)) for h, i in
+            con.sql(f"SELECT DISTINCT tx_hash, input FROM ({R.SUCCESSFUL_EXECUTIONS_SQL}) s").fetchall()}
+    got = {}
+    for r in B.decode_executions(spark, data_dir).collect():
+        fields = tuple(_b(r[c]) for c in ["to", "value", "data", "operation", "operation_name", "safe_tx_gas",
+                                          "base_gas", "gas_price", "gas_token", "refund_receiver", "signatures"])
+        got[r["tx_hash"]] = (r["status"], fields if r["status"] == "ok" else None)
+    assert got == want
+    statuses = {h: decode(bytes(i))[0] for h, i in
+                con.sql(f"SELECT DISTINCT tx_hash, input FROM ({R.BATCH_TRANSACTIONS_SQL}) b").fetchall()}
+    unwrapped = {r["tx_hash"]: (r["status"], _b(r["packed"])) for r in B.unwrap_batches(spark, data_dir).collect()}
+    assert set(unwrapped) == set(statuses)
+    for h, (status, packed) in unwrapped.items():
+        if status == "ok":
+            assert statuses[h] in ("ok", "empty_batch") or (statuses[h] == "decode_error" and packed), h
+        elif status == "not_batch":
+            assert statuses[h] == "not_batch", h
+        elif status == "not_execution":
+            assert statuses[h] == "not_execution", h
+        else:
+            assert statuses[h] == "decode_error", h
