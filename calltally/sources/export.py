@@ -28,7 +28,7 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def strip_ws(text: Column) -> Column:
     """Remove leading and trailing ASCII white space."""
-    return F.regexp_replace(text, f"^{_WS}+|{_WS}+$", "")
+    return F.regexp_replace(text, f"^{_WS}+|{_WS}+\\z", "")
 
 
 def is_hex_text(text: Column) -> Column:

@@ -146,3 +146,31 @@ def test_execution_fields_and_unwrapping_match_a_plain_decoder(spark, data_root,
             assert statuses[h] == "not_execution", h
         else:
             assert statuses[h] == "decode_error", h
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_export_decoding_matches_fromhex_and_the_plain_decoder(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    rows = duckdb.sql(f"SELECT DISTINCT tx_hash, input FROM '{data_dir}/batch_export.parquet'").fetchall()
+    want_fwd, want_rej = set(), {}
+    for tx_hash, text in rows:
+        if text is None or not text.startswith("0x6a761202"):
+            want_rej[tx_hash] = ("not_execution", "Input is not a valid execTransaction call.")
+            continue
+        try:
+            raw = bytes.fromhex(text[2:])
+        except ValueError:
+            want_rej[tx_hash] = ("decode_error", None)
+            continue
+        outcome, detail = decode(raw)
+        if outcome == "ok":
+            want_fwd |= {(tx_hash, i, "0x" + to.hex()) for i, to in enumerate(detail)}
+        else:
+            want_rej[tx_hash] = (outcome, detail)
+    got_fwd = {tuple(r) for r in B.batch_export_decode(spark, data_dir).collect()}
+    got_rej = {r["hash"]: (r["outcome"], r["reason"]) for r in B.batch_export_rejects(spark, data_dir).collect()}
+    assert got_fwd == want_fwd
+    assert set(got_rej) == set(want_rej)
+    for h, (outcome, reason) in want_rej.items():
+        assert got_rej[h][0] == outcome, h
+        assert got_rej[h][1].startswith(ERROR_PREFIX) if outcome == "decode_error" else got_rej[h][1] == reason, h
