@@ -174,3 +174,56 @@ def test_export_decoding_matches_fromhex_and_the_plain_decoder(spark, data_root,
     for h, (outcome, reason) in want_rej.items():
         assert got_rej[h][0] == outcome, h
         assert got_rej[h][1].startswith(ERROR_PREFIX) if outcome == "decode_error" else got_rej[h][1] == reason, h
+
+
+def _packed(tx_input: bytes):
+    """The packed records of a batch execution, or None unless unwrapping gives 'ok'."""
+    if not tx_input.startswith(EXEC) or len(tx_input) < 4 + 3 * 32 or any(tx_input[4:16]):
+        return None
+    data = _bytes_arg(tx_input, 4 + 2 * 32)
+    if data is None or not data.startswith(BATCH):
+        return None
+    return _bytes_arg(data, 4)
+
+
+def records(packed: bytes, mode: str):
+    """Inner-call rows of one packed batch; ``mode`` is 'reject', 'salvage' or 'complete'."""
+    out, pos, index = [], 0, 0
+    while pos < len(packed):
+        rec = packed[pos:]
+        if len(rec) < 21:
+            if mode == "reject":
+                return []
+            break
+        n = int.from_bytes(rec[53:85], "big") if len(rec) >= 85 else None
+        whole = n is not None and 85 + n <= len(rec)
+        if mode == "complete" and not whole:
+            break
+        data = rec[85:85 + n] if whole else None
+        op = rec[0]
+        out.append((index, pos, op, {0: "CALL", 1: "DELEGATECALL"}.get(op, "UNKNOWN"), rec[1:21],
+                    rec[21:53] if len(rec) >= 53 else None, n if n is not None and n < 2 ** 63 else None, data,
+                    data[:4] if data is not None and len(data) >= 4 else None))
+        if n is None:
+            break
+        pos, index = pos + 85 + n, index + 1
+    return out
+
+
+@pytest.mark.parametrize("mode,job", [("reject", B.inner_calls), ("salvage", B.inner_calls_salvage),
+                                      ("complete", B.inner_calls_complete)])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_inner_call_fields_match_a_plain_walk(spark, data_root, folder, mode, job):
+    data_dir = f"{data_root}/{folder}"
+    con = duckdb.connect()
+    for t in ["wallet_tx", "system_contracts"]:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
+    want = set()
+    for tx_hash, tx_input in con.sql(f"SELECT DISTINCT tx_hash, input FROM ({R.BATCH_TRANSACTIONS_SQL}) b").fetchall():
+        packed = _packed(bytes(tx_input))
+        if packed is not None:
+            want |= {(tx_hash, *r) for r in records(packed, mode)}
+    cols = ["tx_hash", "call_index", "byte_offset", "operation", "operation_name", "to", "value", "data_length",
+            "data", "selector"]
+    got = {tuple(_b(r[c]) for c in cols) for r in job(spark, data_dir).collect()}
+    assert got == want
