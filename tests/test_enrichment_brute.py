@@ -5,6 +5,7 @@ import pytest
 
 from calltally.plans import enrichment as N
 from calltally.plans import rankings as R
+from tests.test_decode_brute import decode
 from tests.test_explorer_brute import catalog, parse
 
 TABLES = ["wallet_tx", "system_contracts", "account_labels", "token_labels", "explorer_responses", "token_symbols",
@@ -50,3 +51,36 @@ def test_enriched_all_time_and_leaderboard(spark, data_root, folder):
     assert sorted(tuple(r) for r in N.enriched_all_time(spark, data_dir).collect()) == sorted(rows)
     assert [tuple(r) for r in N.protocol_leaderboard(spark, data_dir).collect()] == board
     assert board
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_enriched_combined_chain(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    con = duckdb.connect()
+    for t in TABLES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
+    totals = {}
+    for address, calls, *_ in con.sql(R.RECENT_DIRECT_CONTRACTS_SQL).fetchall():
+        totals[address.lower()] = totals.get(address.lower(), 0) + calls
+    for _, tx_input in con.sql(f"SELECT DISTINCT tx_hash, input FROM ({R.RECENT_BATCHES_SQL}) b").fetchall():
+        outcome, targets = decode(bytes(tx_input))
+        if outcome == "ok":
+            for to in targets:
+                totals["0x" + to.hex()] = totals.get("0x" + to.hex(), 0) + 1
+    top = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))[:100]
+    cat = catalog({(a.lower(), t): parse(ok, body) for a, t, ok, body in
+                   con.sql("SELECT address, fetched_at, request_ok, body FROM explorer_responses").fetchall()})
+    labels = {k: custom for k, _, _, custom in con.sql(N.FIRST_LABELS_SQL).fetchall()}
+    latest = {}
+    for address, symbol, called_at in con.sql("SELECT address, symbol, called_at FROM token_symbols").fetchall():
+        if address.lower() not in latest or called_at > latest[address.lower()][0]:
+            latest[address.lower()] = (called_at, symbol)
+    symbols, kept = [], []
+    for address, calls in top:
+        label, ctype, _ = cat.get(address, ("API Request Error", "API Request Error", None))
+        sym = (latest.get(address, (None, None))[1] or "Symbol not found") if ctype == "ERC20 Token" else "N/A"
+        symbols.append((address, calls, labels.get(address), label, ctype, sym))
+        if ctype != "ERC20 Token":
+            kept.append((address, calls, labels.get(address), label, ctype, None))
+    assert [tuple(r) for r in N.symbol_report(spark, data_dir).collect()] == symbols
+    assert [tuple(r) for r in N.enriched_combined(spark, data_dir).collect()] == kept
