@@ -227,3 +227,43 @@ def test_inner_call_fields_match_a_plain_walk(spark, data_root, folder, mode, jo
             "data", "selector"]
     got = {tuple(_b(r[c]) for c in cols) for r in job(spark, data_dir).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_per_wallet_and_per_address_counts_match_plain_recount(spark, data_root, folder):
+    from calltally.plans import analytics as A
+
+    data_dir = f"{data_root}/{folder}"
+    con = duckdb.connect()
+    for t in ["wallet_tx", "system_contracts"]:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
+    routers = {bytes(a) for (a,) in con.sql("SELECT address FROM system_contracts WHERE batch_router").fetchall()}
+    system = con.sql("SELECT address, role FROM system_contracts").fetchall()
+    txs = con.sql(f"SELECT DISTINCT tx_hash, address, block_date, input FROM ({R.SUCCESSFUL_EXECUTIONS_SQL}) s"
+                  ).fetchall()
+    fwd, wallets, direct = {}, {}, {}
+    for tx_hash, wallet, day, tx_input in txs:
+        tx_input, wallet = bytes(tx_input), bytes(wallet)
+        dest = tx_input[16:36]
+        w = wallets.setdefault(wallet, [0, 0, 0, set(), day, day])
+        w[0] += 1
+        w[4], w[5] = min(w[4], day), max(w[5], day)
+        if dest != bytes(20):
+            w[3].add(dest)
+            d = direct.setdefault(dest, [0, set()])
+            d[0] += 1
+            d[1].add(wallet)
+        if dest in routers:
+            w[1] += 1
+            outcome, targets = decode(tx_input)
+            if outcome == "ok":
+                w[2] += len(targets)
+                for to in targets:
+                    fwd[to] = fwd.get(to, 0) + 1
+    got = {tuple(r) for r in B.forwarded_counts(spark, data_dir).collect()}
+    assert got == {("0x" + to.hex(), n) for to, n in fwd.items()}
+    want_w = {("0x" + a.hex(), n, b, f, len(d), lo, hi) for a, (n, b, f, d, lo, hi) in wallets.items()}
+    assert {tuple(r) for r in A.wallet_activity(spark, data_dir).collect()} == want_w
+    want_s = {("0x" + bytes(a).hex(), role, direct.get(bytes(a), [0])[0], len(direct.get(bytes(a), [0, set()])[1]),
+               fwd.get(bytes(a), 0)) for a, role in system}
+    assert {tuple(r) for r in A.system_contract_usage(spark, data_dir).collect()} == want_s
