@@ -267,3 +267,36 @@ def test_per_wallet_and_per_address_counts_match_plain_recount(spark, data_root,
     want_s = {("0x" + bytes(a).hex(), role, direct.get(bytes(a), [0])[0], len(direct.get(bytes(a), [0, set()])[1]),
                fwd.get(bytes(a), 0)) for a, role in system}
     assert {tuple(r) for r in A.system_contract_usage(spark, data_dir).collect()} == want_s
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_monthly_protocol_interactions_match_plain_recount(spark, data_root, folder):
+    from calltally.plans import analytics as A
+
+    data_dir = f"{data_root}/{folder}"
+    con = duckdb.connect()
+    for t in ["wallet_tx", "system_contracts", "protocol_map"]:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
+    routers = {bytes(a) for (a,) in con.sql("SELECT address FROM system_contracts WHERE batch_router").fetchall()}
+    protocols = {a.lower(): p for a, p in con.sql("SELECT address, protocol FROM protocol_map").fetchall()}
+    counts = {}
+
+    def add(day, target, direct):
+        p = protocols.get("0x" + target.hex())
+        if p is not None:
+            c = counts.setdefault((day.replace(day=1), p), [0, 0])
+            c[0 if direct else 1] += 1
+
+    txs = con.sql(f"SELECT DISTINCT tx_hash, block_date, input FROM ({R.SUCCESSFUL_EXECUTIONS_SQL}) s").fetchall()
+    for _, day, tx_input in txs:
+        tx_input = bytes(tx_input)
+        dest = tx_input[16:36]
+        if dest in routers:
+            outcome, targets = decode(tx_input)
+            for to in targets if outcome == "ok" else []:
+                add(day, to, False)
+        elif dest != bytes(20):
+            add(day, dest, True)
+    want = {(m, p, d, f, d + f) for (m, p), (d, f) in counts.items()}
+    assert {tuple(r) for r in A.monthly_protocol_interactions(spark, data_dir).collect()} == want
+    assert want
