@@ -300,3 +300,33 @@ def test_monthly_protocol_interactions_match_plain_recount(spark, data_root, fol
     want = {(m, p, d, f, d + f) for (m, p), (d, f) in counts.items()}
     assert {tuple(r) for r in A.monthly_protocol_interactions(spark, data_dir).collect()} == want
     assert want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rolling_top_ten_matches_window_by_window_recount(spark, data_root, folder):
+    import datetime as dt
+
+    from calltally.plans import analytics as A
+
+    data_dir = f"{data_root}/{folder}"
+    con = duckdb.connect()
+    for t in ["wallet_tx", "system_contracts"]:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
+    calls = con.sql(f"SELECT block_date, hex(destination), safe_wallet FROM ({R.CALL_DESTINATIONS_SQL}) c").fetchall()
+    by_day = {}
+    for day, dest, wallet in calls:
+        by_day.setdefault(day, []).append(("0x" + dest, bytes(wallet)))
+    lo, hi = min(by_day), max(by_day)
+    want = set()
+    day = lo
+    while day <= hi:
+        counts, wallets = {}, {}
+        for back in range(31):
+            for dest, wallet in by_day.get(day - dt.timedelta(days=back), []):
+                counts[dest] = counts.get(dest, 0) + 1
+                wallets.setdefault(dest, set()).add(wallet)
+        ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+        want |= {(day, i + 1, dest, n, len(wallets[dest])) for i, (dest, n) in enumerate(ranked)}
+        day += dt.timedelta(days=1)
+    got = {tuple(r) for r in A.rolling_30_day_top10(spark, data_dir).collect()}
+    assert got == want
