@@ -330,3 +330,42 @@ def test_rolling_top_ten_matches_window_by_window_recount(spark, data_root, fold
         day += dt.timedelta(days=1)
     got = {tuple(r) for r in A.rolling_30_day_top10(spark, data_dir).collect()}
     assert got == want
+
+
+def _nested_packed(data, routers):
+    """The packed bytes of a batch held in a call's data, directly or inside an execution sent to a router."""
+    if data is None:
+        return None
+    if data.startswith(BATCH):
+        return _bytes_arg(data, 4)
+    if data.startswith(EXEC) and len(data) >= 4 + 3 * 32 and not any(data[4:16]) and data[16:36] in routers:
+        inner = _bytes_arg(data, 4 + 2 * 32)
+        if inner is not None and inner.startswith(BATCH):
+            return _bytes_arg(inner, 4)
+    return None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_nested_batches_match_a_recursive_unpacking(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    con = duckdb.connect()
+    for t in ["wallet_tx", "system_contracts"]:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
+    routers = {bytes(a) for (a,) in con.sql("SELECT address FROM system_contracts WHERE batch_router").fetchall()}
+    want = set()
+
+    def leaves(tx_hash, path, packed):
+        for index, _, _, _, to, _, _, data, _ in records(packed, "reject"):
+            inner = _nested_packed(data, routers)
+            if inner is not None and records(inner, "reject"):
+                leaves(tx_hash, path + (index,), inner)
+            else:
+                want.add((tx_hash, path + (index,), len(path) + 1, "0x" + to.hex()))
+
+    for tx_hash, tx_input in con.sql(f"SELECT DISTINCT tx_hash, input FROM ({R.BATCH_TRANSACTIONS_SQL}) b").fetchall():
+        packed = _packed(bytes(tx_input))
+        if packed is not None:
+            leaves(tx_hash, (), packed)
+    got = {(r["tx_hash"], tuple(r["path"]), r["depth"], r["target"]) for r in B.deep_inner_calls(spark, data_dir).collect()}
+    assert got == want
+    assert any(depth > 1 for _, _, depth, _ in want)
