@@ -124,3 +124,38 @@ def test_catalog_matches_plain_rules(spark, data_root, folder):
     bad = [k for k in want if want[k] != got.get(k)]
     assert not bad, [(k, want[k], got.get(k)) for k in bad[:3]]
     assert set(got) == set(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_proxy_chains_match_a_plain_walk(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    rows = duckdb.sql(f"SELECT address, fetched_at, request_ok, body FROM '{data_dir}/explorer_responses.parquet'"
+                      ).fetchall()
+    latest = {}
+    for a, t, ok, body in rows:
+        if a.lower() not in latest or t > latest[a.lower()][0]:
+            latest[a.lower()] = (t, parse(ok, body))
+    want = set()
+    for address in latest:
+        path, cur, hops = [address], address, 0
+        while True:
+            row = latest.get(cur, (None, None))[1]
+            if row is None:
+                end = "missing"
+                break
+            if row[1] != "ok":
+                end = "error"
+                break
+            if row[4] is None:
+                end = "resolved"
+                break
+            cur, hops = row[4], hops + 1
+            if cur in path:
+                end = "cycle"
+                break
+            path.append(cur)
+        final_type = abi_class(latest[cur][1][5]) if end == "resolved" else None
+        want.add((address, cur, hops, end, final_type))
+    got = {tuple(r) for r in N.proxy_chain_resolution(spark, data_dir).collect()}
+    assert got == want
+    assert {w[3] for w in want} >= {"resolved", "cycle"}
