@@ -369,3 +369,99 @@ def test_nested_batches_match_a_recursive_unpacking(spark, data_root, folder):
     got = {(r["tx_hash"], tuple(r["path"]), r["depth"], r["target"]) for r in B.deep_inner_calls(spark, data_dir).collect()}
     assert got == want
     assert any(depth > 1 for _, _, depth, _ in want)
+
+
+def _word(n: int) -> bytes:
+    return n.to_bytes(32, "big")
+
+
+def _pad(b: bytes) -> bytes:
+    return b + bytes((-len(b)) % 32)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_batch_reports_match_plain_recounts(spark, data_root, folder):
+    from calltally.plans import batches as P
+
+    data_dir = f"{data_root}/{folder}"
+    con = duckdb.connect()
+    for t in ["wallet_tx", "system_contracts", "selectors"]:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
+    names = {}
+    for selector, name in con.sql("SELECT selector, function_name FROM selectors").fetchall():
+        key = selector.lower()
+        names[key] = min(names.get(key, name), name)
+    txs = con.sql(f"SELECT DISTINCT tx_hash, address, block_date, input FROM ({R.BATCH_TRANSACTIONS_SQL}) b").fetchall()
+    named, usage, delegate, routers, sizes, reasons = set(), {}, {}, {}, {}, {}
+    for tx_hash, wallet, day, tx_input in txs:
+        tx_input, wallet = bytes(tx_input), bytes(wallet)
+        router = "0x" + tx_input[16:36].hex()
+        outcome, _ = decode(tx_input)
+        packed = _packed(tx_input)
+        calls = records(packed, "reject") if packed is not None else []
+        for index, _, op, _, to, _, _, data, selector in calls:
+            sel = "0x" + selector.hex() if selector is not None else None
+            named.add((tx_hash, index, sel, names.get(sel)))
+            u = usage.setdefault(sel, [0, set(), set()])
+            u[0] += 1
+            u[1].add(to)
+            u[2].add(tx_hash)
+            if op == 1:
+                d = delegate.setdefault("0x" + to.hex(), [0, set(), set()])
+                d[0] += 1
+                d[1].add(tx_hash)
+                d[2].add(wallet)
+        n = len(calls) if outcome == "ok" else 0
+        r = routers.setdefault((router, day.replace(day=1)), [0, set(), 0])
+        r[0] += 1
+        r[1].add(wallet)
+        r[2] += n
+        s = sizes.setdefault(router, [0, 0, 0, 0, None])
+        s[0] += 1
+        if outcome == "ok":
+            s[1] += 1
+            s[3] += n
+            s[4] = n if s[4] is None else max(s[4], n)
+        else:
+            s[2] += 1
+            g = reasons.setdefault((router, outcome), [0, set()])
+            g[0] += 1
+            g[1].add(wallet)
+
+    def rows(df):
+        return {tuple(r) for r in df.collect()}
+
+    assert rows(P.named_inner_calls(spark, data_dir)) == named
+    assert rows(P.selector_usage(spark, data_dir)) == {
+        (sel, names.get(sel), c, len(tos), len(hs)) for sel, (c, tos, hs) in usage.items()}
+    assert rows(P.delegatecall_targets(spark, data_dir)) == {
+        (t, c, len(hs), len(ws)) for t, (c, hs, ws) in delegate.items()}
+    assert rows(P.router_usage(spark, data_dir)) == {
+        (rt, m, b, len(ws), n) for (rt, m), (b, ws, n) in routers.items()}
+    assert rows(P.batch_size_stats(spark, data_dir)) == {
+        (rt, b, d, rj, n, mx, (n / d) if d else None) for rt, (b, d, rj, n, mx) in sizes.items()}
+    assert rows(P.reject_reasons(spark, data_dir)) == {
+        (rt, o, c, len(ws)) for (rt, o), (c, ws) in reasons.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_roundtrip_audit_matches_plain_reencoding(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    con = duckdb.connect()
+    con.sql(f"CREATE VIEW wallet_tx AS SELECT * FROM '{data_dir}/wallet_tx.parquet'")
+    want = {}
+    for tx_hash, tx_input in con.sql(f"SELECT DISTINCT tx_hash, input FROM ({R.SUCCESSFUL_EXECUTIONS_SQL}) s"
+                                     ).fetchall():
+        tx_input = bytes(tx_input)
+        status, f = execution_fields(tx_input)
+        if status != "ok":
+            want[tx_hash] = "undecodable"
+            continue
+        to, value, data, op, _, safe_gas, base_gas, gas_price, gas_token, refund, sig = f
+        head = [bytes(12) + to, value, _word(320), _word(op), safe_gas, base_gas, gas_price, bytes(12) + gas_token,
+                bytes(12) + refund, _word(352 + len(_pad(data)))]
+        encoded = EXEC + b"".join(head) + _word(len(data)) + _pad(data) + _word(len(sig)) + _pad(sig)
+        want[tx_hash] = "match" if encoded == tx_input else "mismatch"
+    got = {r["tx_hash"]: r["status"] for r in B.roundtrip_audit(spark, data_dir).collect()}
+    assert got == want
+    assert set(want.values()) >= {"match", "undecodable"}
