@@ -465,3 +465,47 @@ def test_roundtrip_audit_matches_plain_reencoding(spark, data_root, folder):
     got = {r["tx_hash"]: r["status"] for r in B.roundtrip_audit(spark, data_dir).collect()}
     assert got == want
     assert set(want.values()) >= {"match", "undecodable"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_build_batches_matches_plain_encoding(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    router = bytes.fromhex(B.DEFAULT_ROUTER[2:])
+    con = duckdb.connect()
+    for t in ["wallet_tx", "system_contracts"]:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
+    want = {}
+    for tx_hash, tx_input in con.sql(f"SELECT DISTINCT tx_hash, input FROM ({R.BATCH_TRANSACTIONS_SQL}) b").fetchall():
+        packed = _packed(bytes(tx_input))
+        calls = records(packed, "complete") if packed is not None else []
+        if not calls:
+            continue
+        body = b"".join(bytes([op]) + to + value + _word(n) + data for _, _, op, _, to, value, n, data, _ in calls)
+        data = BATCH + _word(32) + _word(len(body)) + _pad(body)
+        head = [bytes(12) + router, _word(0), _word(320), _word(1), _word(0), _word(0), _word(0), bytes(32),
+                bytes(32), _word(352 + len(_pad(data)))]
+        want[tx_hash] = EXEC + b"".join(head) + _word(len(data)) + _pad(data) + _word(0)
+    got = {r["tx_hash"]: bytes(r["input"]) for r in B.build_batches(spark, data_dir).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_parse_tx_export_matches_plain_parsing(spark, data_root, folder):
+    import re
+
+    data_dir = f"{data_root}/{folder}"
+
+    def hex_bytes(text):
+        if text is None:
+            return None
+        text = text.strip(" \t\n\r\x0b\x0c")
+        if not re.fullmatch(r"0x(?:[0-9a-fA-F]{2})*", text):
+            return None
+        return bytes.fromhex(text[2:])
+
+    rows = duckdb.sql(f"SELECT DISTINCT * FROM '{data_dir}/batch_export.parquet'").fetchall()
+    want = {(h, hex_bytes(a), t, m, s, hex_bytes(i), i is not None and hex_bytes(i) is None)
+            for h, a, t, m, s, i in rows}
+    got = {tuple(bytes(v) if isinstance(v, (bytes, bytearray)) else v for v in r)
+           for r in B.parse_tx_export(spark, data_dir).collect()}
+    assert got == want
