@@ -5,7 +5,8 @@ least value stays; bins filled in an earlier round keep theirs. After as many ro
 fill one bin each, so every coordinate is always filled and agrees between two sets with their similarity.
 
 Sets that agree on a band of coordinates share a bucket. Buckets only propose pairs; each pair is confirmed on the full
-sets. A bucket first compares its members with one of them. Members that are already linked, directly or through
+sets. A bucket first compares its members with the
+one that shares most buckets with others. Members that are already linked, directly or through
 others, need no further comparison; those left apart are then compared with every other member. So a group of
 thousands of copies costs a few comparisons a member, and no proposed link between different groups is skipped.
 """
@@ -155,9 +156,14 @@ def group_near_duplicates(docs: DataFrame, size: int = SHINGLE, similarity: int
         F.min(F.struct("doc_id", "text_key")).alias("one"), F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n"),
         F.first("bands").alias("bands")).select("node", F.col("one.doc_id").alias("first_id"), F.col("one.text_key").alias("text_key"), "least_id", "n", "bands"), "classes")
     members = classes.select("node", "n", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min(F.struct("node", "n")).alias("hub"), F.count("*").alias("members")).filter("members > 1")
-    buckets = stored(members.join(shared.select("bucket", "hub"), "bucket").select("bucket", "node", "n", "hub"), "buckets")
-    first = buckets.filter((F.col("node") != F.col("hub.node")) & _near_in_size("n", "hub.n", similarity)).select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
+    shared = members.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
+    buckets = stored(members.join(shared, "bucket"), "buckets")
+    # The text that others were copied from shares most buckets with most texts; it is the best one to compare with.
+    central = buckets.groupBy("node").agg(F.sum("members").alias("reach"))
+    hubs = buckets.join(central, "node").groupBy("bucket").agg(F.max(F.struct("reach", "node", "n")).alias("hub"))
+    buckets = stored(buckets.join(hubs, "bucket").select("bucket", "node", "n", "hub"), "buckets")
+    first = (buckets.filter((F.col("node") != F.col("hub.node")) & _near_in_size("n", "hub.n", similarity))
+             .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct())
     links = stored(_confirmed(first, docs, classes, size, similarity), "links")
     labels = components(links)
 
