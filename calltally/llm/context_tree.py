@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from calltally.llm.common import batches_of, remainder, stored, table
 
 DEPTH = 5
-CONTEXT_SHARE = 2e-6
-WORD_SHARE = 2e-6
+CONTEXT_SHARE = 5e-6
+WORD_SHARE = 5e-6
 #: What is added to each word's count in the unigram score.
 SMOOTHING = 0.1
 END = b"\n"
@@ -166,13 +166,20 @@ class ContextTree:
     @staticmethod
     def _bits(counts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each context and each start of a byte's bits: how often 0 and 1 came next."""
+        counts = counts.sort_values(["context", "byte"])
         context, byte = (counts[c].to_numpy().astype(np.uint64) for c in ("context", "byte"))
         n = counts["n"].to_numpy().astype(float)
-        keys = np.concatenate([(context << np.uint64(8)) | np.uint64(1 << i) | (byte >> np.uint64(8 - i)) for i in range(8)])
-        bit = np.concatenate([(byte >> np.uint64(7 - i)) & np.uint64(1) for i in range(8)]).astype(bool)
-        found, at = np.unique(keys, return_inverse=True)
-        n = np.tile(n, 8)
-        return found, np.bincount(at, n * ~bit, len(found)), np.bincount(at, n * bit, len(found))
+        levels = []
+        for i in range(8 if len(n) else 0):
+            keys = (context << np.uint64(8)) | np.uint64(1 << i) | (byte >> np.uint64(8 - i))
+            bit = ((byte >> np.uint64(7 - i)) & np.uint64(1)).astype(bool)
+            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            levels.append((keys[starts], np.add.reduceat(n * ~bit, starts), np.add.reduceat(n * bit, starts)))
+        if not levels:
+            return np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
+        keys, zeros, ones = (np.concatenate(x) for x in zip(*levels, strict=True))
+        order = np.argsort(keys)
+        return keys[order], zeros[order], ones[order]
 
     def log10(self, grams: np.ndarray) -> np.ndarray:
         """The log10 probability of each gram's last byte after the bytes before it."""
