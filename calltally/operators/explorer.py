@@ -10,7 +10,6 @@ and nested values arrive as their raw JSON text.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,19 +42,30 @@ PARSED_COLUMNS = [
 ]
 
 
-def _wrapped(text: Column, element_type: str) -> Column:
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{element_type}>", STRICT)
+def _mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _wrapped(text: Column, element_type: str, mark: str = '"%s"') -> Column:
+    """``text`` as the first element of an array, followed by a mark that the text itself can't hold.
+
+    The parser stops where the array ends, so a stray bracket in ``text`` would hide what follows it; then the mark is
+    missing.
+    """
+    before, after = mark.split("%s")
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{before}"), _mark(text), F.lit(f"{after}]")), f"array<{element_type}>", STRICT)
 
 
 def is_strict_json(text: Column) -> Column:
     """True when ``text`` is exactly one JSON value: no single quotes, no trailing text."""
-    return F.coalesce(F.size(_wrapped(text, "string")) == 1, F.lit(False))
+    parsed = _wrapped(text, "string")
+    return F.coalesce((F.size(parsed) == 2) & (F.try_element_at(parsed, F.lit(2)) == _mark(text)), F.lit(False))
 
 
 def json_object(text: Column) -> Column:
     """``text`` as a ``map<string,string>`` when it is one strict JSON object, else null."""
-    parsed = _wrapped(text, "map<string,string>")
-    return F.when(F.size(parsed) == 1, F.try_element_at(parsed, F.lit(1)))
+    parsed = _wrapped(text, "map<string,string>", '{"%s":""}')
+    return F.when(F.size(parsed) == 2, F.try_element_at(parsed, F.lit(1)))
 
 
 @lru_cache(maxsize=None)
@@ -65,9 +75,12 @@ def _parse_steps():
         ("_strict", is_strict_json(body)),
         ("_obj", F.when(F.col("_strict"), json_object(body))),
         ("_results", F.when(F.col("_obj").isNotNull(),
-                            F.from_json(body, "struct<result:array<map<string,string>>>", STRICT)["result"])),
+                            F.from_json(body, "struct<result:array<string>>", STRICT)["result"])),
+        # Only the first element has to be an object; a text that looks like one is none.
+        ("_one", F.when(body.rlike(r'"result"\s*:\s*\[\s*\{'),
+                        F.from_json(F.try_element_at(F.col("_results"), F.lit(1)), "map<string,string>", STRICT))),
     )
-    obj, first = F.col("_obj"), F.try_element_at(F.col("_results"), F.lit(1))
+    obj, first = F.col("_obj"), F.col("_one")
     has_status = F.coalesce(F.map_contains_key(obj, "status"), F.lit(False))
     status = obj["status"]
     fetch_status = (
@@ -113,8 +126,9 @@ def parse_contract_responses(responses: DataFrame) -> DataFrame:
 @lru_cache(maxsize=None)
 def _abi_class_expr(abi_column: str) -> tuple[Column, Column]:
     abi = F.col(abi_column)
-    wrapped = _wrapped(abi, "array<map<string,string>>")
-    items_expr = F.when(F.size(wrapped) == 1, F.try_element_at(wrapped, F.lit(1)))
+    wrapped = _wrapped(abi, "array<map<string,string>>", '[{"%s":""}]')
+    parsed = F.when(is_strict_json(abi) & (F.size(wrapped) == 2), F.try_element_at(wrapped, F.lit(1)))
+    items_expr = F.when(F.forall(parsed, lambda i: i.isNotNull()), parsed)
     items = F.col("_items")
     named = F.filter(items, lambda i: i["type"].isin("function", "event"))
     missing_key = F.exists(items, lambda i: ~F.map_contains_key(i, "type")) | F.exists(
@@ -156,15 +170,13 @@ def classify_abis(parsed: DataFrame) -> DataFrame:
 def latest_replies(parsed: DataFrame) -> DataFrame:
     """The latest parsed reply per lower-cased address, by ``fetched_at``, with its ABI class.
 
-    An address has at most a few fetches, so the per-address maximum is a
-    small partial aggregate; the ABI is classified once per address after it.
+    Each ABI is classified on its own row, so its long text is never shuffled; an address has at most a few fetches.
     """
-    cols = [c for c in PARSED_COLUMNS if c != "address"]
-    latest = parsed.groupBy("address").agg(F.max(F.struct(*cols)).alias("r")).select("address", "r.*")
-    classified = with_abi_class(latest.withColumn("_abi_ok", F.when(F.col("fetch_status") == "ok", F.col("abi"))), "_abi_ok")
-    return classified.withColumn(
-        "abi_class", F.when(F.col("fetch_status") == "ok", F.col("abi_class"))
-    ).drop("_abi_ok")
+    ok = F.col("fetch_status") == "ok"
+    classified = with_abi_class(parsed.withColumn("_abi_ok", F.when(ok, F.col("abi"))), "_abi_ok")
+    short = classified.withColumn("abi_class", F.when(ok, F.col("abi_class")))
+    cols = [c for c in PARSED_COLUMNS if c not in ("address", "abi")] + ["abi_class"]
+    return short.groupBy("address").agg(F.max(F.struct(*cols)).alias("r")).select("address", "r.*")
 
 
 def _both(value: str) -> tuple[Column, Column]:
@@ -211,16 +223,14 @@ def contract_catalog(responses: DataFrame, addresses: DataFrame | None = None) -
 
     With ``addresses`` (one lower-case ``address`` column of bounded size, such
     as a top-k list) only those replies and their implementations' are parsed:
-    the short list is broadcast to filter the reply table first, and the
-    bounded set of own replies is persisted so it is parsed once for both
-    the lookup and the implementation keys it yields.
+    the short list is broadcast to filter the reply table first.
     """
     parsed = parse_contract_responses(responses)
     if addresses is None:
         latest = latest_replies(parsed)
         return resolve_catalog(latest, latest)
     keys = F.broadcast(addresses.select(F.col("address").alias("_k")).distinct())
-    own = latest_replies(parsed.join(keys, F.col("address") == F.col("_k"), "left_semi")).persist(StorageLevel.MEMORY_AND_DISK)
+    own = latest_replies(parsed.join(keys, F.col("address") == F.col("_k"), "left_semi"))
     impl_keys = F.broadcast(own.select(F.col("implementation").alias("_k")).filter(F.col("_k").isNotNull()).distinct())
     impl = latest_replies(parsed.join(impl_keys, F.col("address") == F.col("_k"), "left_semi"))
     return resolve_catalog(own, impl)

@@ -182,11 +182,13 @@ def duplicate_tx_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load day: rows loaded, rows loaded more than a day after their block time, and the largest delay."""
     tx = _t(spark, data_dir, "wallet_tx")
-    micros = F.unix_micros(F.col("loaded_at").cast("timestamp")) - F.unix_micros(F.col("block_time").cast("timestamp"))
+    delay = F.col("loaded_at") - F.col("block_time")  # an interval, which no time zone changes
+    longest = F.max(delay)
+    seconds = sum((F.extract(F.lit(part), longest) * n for part, n in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60))), F.extract(F.lit("SECOND"), longest))
     return tx.groupBy(F.to_date("loaded_at").alias("load_date")).agg(
         F.count(F.lit(1)).alias("loaded_rows"),
-        F.count_if(micros > F.lit(24 * 3600 * 1_000_000)).alias("late_rows"),
-        F.max(F.floor(micros / F.lit(1_000_000))).cast("bigint").alias("max_delay_seconds"),
+        F.count_if(delay > F.expr("INTERVAL '1' DAY")).alias("late_rows"),
+        F.floor(seconds).cast("bigint").alias("max_delay_seconds"),
     )
 
 

@@ -8,7 +8,6 @@ the addresses a report shows, and no large table is shuffled to meet it.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,13 +51,12 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def pin(df: DataFrame) -> DataFrame:
-    """Keep a bounded intermediate (a top-k list of at most k rows) for reuse.
+    """Compute a short list (a top-k report of at most k rows) now, for use in several lookups.
 
-    The capped reports feed the same short list to several lookups; keeping
-    it means the ranking behind it runs once. It is persisted to memory and
-    disk, so a lost executor only recomputes its few rows from lineage.
+    The ranking behind it runs once. Its rows become a local table, so nothing stays cached and every call reads the
+    tables as they are then.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
 def _keys(df: DataFrame, column: str) -> DataFrame:

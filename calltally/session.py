@@ -55,5 +55,7 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) ->
     """Read a stored table, or an empty one of the same schema if it was never written."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 NULL_MARKERS = ("", "N/A")
+#: Standard quoting, with white space and line breaks kept as they are.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_report_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
@@ -26,12 +28,12 @@ def write_report_csv(df: DataFrame, path: str, single_file: bool = True) -> None
             out = out.withColumn(field.name, F.array_join(F.col(field.name).cast("array<string>"), ", "))
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).option("emptyValue", "").csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", "").csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headed stage file with an explicit schema; empty fields and ``N/A`` become null."""
-    df = spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", True).option("enforceSchema", False).csv(path)
     for field in schema.fields:
         if field.dataType.typeName() == "string":
             df = df.withColumn(
