@@ -35,6 +35,12 @@ def _places(items: DataFrame, dimensions: dict[str, Column]) -> DataFrame:
     return wide.select(*items.columns, F.array(*(scaled(i).cast("long") for i in range(len(names)))).alias("_at"))
 
 
+def _listed(spark: SparkSession, rows: list[tuple[int, ...]], names: list[str]) -> DataFrame:
+    """A small table of whole numbers, made of literals alone."""
+    structs = [F.struct(*(F.lit(v).cast("long").alias(n) for v, n in zip(r, names, strict=True))) for r in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def _cuts(parts: DataFrame, leaves: dict[int, int], n_dimensions: int) -> list[tuple[int, int, int]]:
     """For each part that has several leaves: the widest dimension, and the place from which rows go to the right."""
     sums = parts.groupBy("_part").agg(F.sum("_size"), *(F.max(F.col("_at")[i]) - F.min(F.col("_at")[i]) for i in range(n_dimensions)))
@@ -45,8 +51,8 @@ def _cuts(parts: DataFrame, leaves: dict[int, int], n_dimensions: int) -> list[t
     while open_:
         bits = min(shift, max(1, (BINS // len(open_)).bit_length() - 1))
         shift -= bits
-        bins = parts.sparkSession.createDataFrame([(p, wide[p][0], first) for p, (_, first) in open_.items()], "_part int, _dim int, _first long")
-        place = F.shiftright(F.element_at("_at", F.col("_dim") + 1) * (1 << PLACE_BITS) + F.col("_tie") - F.col("_first"), shift)
+        bins = _listed(parts.sparkSession, [(p, wide[p][0], first) for p, (_, first) in open_.items()], ["_part", "_dim", "_first"])
+        place = F.shiftright(F.element_at("_at", (F.col("_dim") + 1).cast("int")) * (1 << PLACE_BITS) + F.col("_tie") - F.col("_first"), shift)
         found = (parts.join(F.broadcast(bins), "_part").select("_part", "_size", place.alias("bin"))
                  .filter(F.col("bin").between(0, (1 << bits) - 1)).groupBy("_part", "bin").agg(F.sum("_size")).orderBy("_part", "bin").collect())
         for p, (left, first) in list(open_.items()):
@@ -82,8 +88,8 @@ def split_by_bytes(items: DataFrame, size: Column, dimensions: dict[str, Column]
         if not cuts:
             break
         rows = [(p, d, at, leaves[p] // 2) for p, d, at in cuts]
-        plan = items.sparkSession.createDataFrame(rows, "_part int, _dim int, _cut long, _step int")
-        right = F.element_at("_at", F.col("_dim") + 1) * (1 << PLACE_BITS) + F.col("_tie") >= F.col("_cut")
+        plan = _listed(items.sparkSession, rows, ["_part", "_dim", "_cut", "_step"])
+        right = F.element_at("_at", (F.col("_dim") + 1).cast("int")) * (1 << PLACE_BITS) + F.col("_tie") >= F.col("_cut")
         parts = (parts.join(F.broadcast(plan), "_part", "left")
                  .withColumn("_part", F.when(right, F.col("_part") + F.col("_step")).otherwise(F.col("_part")))
                  .drop("_dim", "_cut", "_step"))
@@ -97,7 +103,7 @@ def split_by_bytes(items: DataFrame, size: Column, dimensions: dict[str, Column]
     offsets = parts.groupBy("_part", "_piece").agg(F.count("*").alias("_n")).select("_part", "_piece", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     return (parts.withColumn("_place", F.row_number().over(Window.partitionBy("_part", "_piece").orderBy("_row")) - 1)
             .join(offsets, ["_part", "_piece"])
-            .select(*items.columns, F.col("_part").alias("shard"), (F.col("_before") + F.col("_place")).alias("slot")))
+            .select(*items.columns, F.col("_part").cast("int").alias("shard"), (F.col("_before") + F.col("_place")).alias("slot")))
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
