@@ -18,9 +18,9 @@ from calltally.operators import calldata as C
 from calltally.operators import stats as S
 from calltally.operators import transactions as X
 from calltally.operators.labels import ADDRESS_TEXT
-from calltally.plans.batches import batch_outcomes
+from calltally.plans.batches import execution_outcomes
 from calltally.plans.rankings import (ALL_TIME_RANKING_SQL, CALL_DESTINATIONS_SQL, SUCCESSFUL_EXECUTIONS_SQL,
-                                      all_time_stats_of, batch_transactions_of)
+                                      all_time_stats_of, sent_batches_of)
 from calltally.sources.tables import read_table
 
 WINDOW_DAYS = 30
@@ -96,44 +96,34 @@ def daily_destination_activity(spark: SparkSession, data_dir: str) -> DataFrame:
              "unique_safe_wallets")
 
 
+def protocol_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every call to a mapped protocol: ``tx_hash, address, block_date, call_index, protocol``.
+
+    ``call_index`` is the place of a forwarded call in its batch, and null for a direct call. Calls are matched to the
+    protocol map, a fixed short list, before copies are dropped, so only calls to protocols are shuffled.
+    """
+    tx, system = _t(spark, data_dir, "wallet_tx"), _t(spark, data_dir, "system_contracts")
+    sent = X.successful_executions(tx).select("tx_hash", "address", "block_date", X.destination().alias("destination"))
+    direct = sent.transform(X.non_zero_destination).transform(lambda d: X.not_to_routers(d, system)).withColumn(
+        "call_index", F.lit(None).cast("int"))
+    keep = ["tx_hash", "address", "block_date"]
+    forwarded = C.forwarded_addresses(sent_batches_of(tx, system).select(*keep, "input"), keep=keep).withColumnRenamed("to", "destination")
+    calls = direct.unionByName(forwarded).join(F.broadcast(_protocol_keys(spark, data_dir)), F.col("destination") == F.col("_pk"))
+    return calls.select(*keep, "call_index", "protocol").distinct()
+
+
 def monthly_protocol_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and mapped protocol: direct calls, calls forwarded inside batches, and their sum."""
-    tx, system = _t(spark, data_dir, "wallet_tx"), _t(spark, data_dir, "system_contracts")
-    protocols = F.broadcast(_protocol_keys(spark, data_dir))
-    direct = (
-        X.successful_executions(tx)
-        .select("tx_hash", "block_date", X.destination().alias("destination"))
-        .transform(X.non_zero_destination)
-        .transform(lambda d: X.not_to_routers(d, system))
-        .distinct()
-        .select(F.trunc("block_date", "month").alias("month"), F.col("destination").alias("target"),
-                F.lit(1).alias("d"), F.lit(0).alias("f"))
-    )
-    batches = batch_transactions_of(tx, system).select("tx_hash", "block_date", "input")
-    fwd = C.forwarded_addresses(batches, keep=["tx_hash", "block_date"]).select(
-        F.trunc("block_date", "month").alias("month"), F.col("to").alias("target"), F.lit(0).alias("d"),
-        F.lit(1).alias("f"),
-    )
-    calls = direct.unionByName(fwd).join(protocols, F.col("target") == F.col("_pk"), "inner")
-    return calls.groupBy("month", "protocol").agg(
-        F.sum("d").cast("bigint").alias("direct_calls"), F.sum("f").cast("bigint").alias("forwarded_calls")
+    calls = protocol_calls(spark, data_dir)
+    return calls.groupBy(F.trunc("block_date", "month").alias("month"), "protocol").agg(
+        F.count_if(F.col("call_index").isNull()).alias("direct_calls"), F.count("call_index").alias("forwarded_calls")
     ).withColumn("total_calls", F.col("direct_calls") + F.col("forwarded_calls"))
 
 
 def wallet_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sending wallet: executions, batches, forwarded calls, distinct destinations, active date range."""
     tx, system = _t(spark, data_dir, "wallet_tx"), _t(spark, data_dir, "system_contracts")
-    routers = F.broadcast(X.router_addresses(system))
-    succ = (
-        X.successful_executions(tx).select("tx_hash", "address", "block_date", "input").distinct()
-        .withColumn("destination", X.destination())
-        .join(routers, F.col("destination") == F.col("router"), "left")
-        .withColumn("is_batch", F.col("router").isNotNull())
-    )
-    per_tx = batch_outcomes(
-        succ.select("tx_hash", "address", "block_date", "destination", "is_batch",
-                    F.when(F.col("is_batch"), F.col("input")).alias("input"))
-    )
+    per_tx = execution_outcomes(tx, system)
     dest = F.when(F.col("destination") != zeros(20), F.col("destination"))
     return per_tx.groupBy("address").agg(
         F.count(F.lit(1)).alias("transactions"),
@@ -217,7 +207,7 @@ def system_contract_usage(spark: SparkSession, data_dir: str) -> DataFrame:
                                     F.count_distinct("safe_wallet").alias("wallets"))
     )
     fwd = (
-        C.forwarded_addresses(batch_transactions_of(tx, system).select("tx_hash", "input"))
+        C.forwarded_addresses(sent_batches_of(tx, system).select("tx_hash", "input")).distinct()
         .join(keys, F.col("to") == F.col("_s"), "left_semi")
         .groupBy("to").agg(F.count(F.lit(1)).alias("inner_calls"))
     )
@@ -233,17 +223,18 @@ def system_contract_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- Approximate aggregates ------------------------------------------------------------------------------------
 
-def approx_unique_wallets(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """All-time ranking with exact calls and a HyperLogLog++ estimate of distinct wallets per destination.
+def approx_unique_wallets(spark: SparkSession, data_dir: str, precision: int = 14) -> DataFrame:
+    """All-time ranking with exact calls and a HyperLogLog estimate of distinct wallets per destination.
 
     The sketch is merged map-side, so a destination holding a third of all
-    calls costs one register array per partition, not one row per wallet.
+    calls costs one sketch per partition, not one row per wallet. It starts as a short list, so the many destinations
+    of a few wallets cost a few bytes each, and grows to at most ``2 ** precision`` registers.
     """
     calls = X.exclude_infrastructure(X.call_destinations(_t(spark, data_dir, "wallet_tx")),
                                      _t(spark, data_dir, "system_contracts"))
     stats = calls.groupBy("destination").agg(
         F.count(F.lit(1)).alias("interaction_count"),
-        F.approx_count_distinct("safe_wallet", rsd).cast("double").alias("approx_unique_wallets"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("safe_wallet", precision)).cast("double").alias("approx_unique_wallets"),
     ).select(hex_upper(F.col("destination")).alias("destination_contract"), "interaction_count", "approx_unique_wallets")
     return S.sort_by_count(stats, "interaction_count", "destination_contract")
 
@@ -274,14 +265,10 @@ def approx_daily_wallets(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 
 # ---- Rolling ranking -------------------------------------------------------------------------------------------
 
-def _date_bounds(calls: DataFrame) -> tuple[dt.date, dt.date] | None:
-    row = calls.agg(F.min("block_date").alias("lo"), F.max("block_date").alias("hi")).first()
-    return None if row is None or row["lo"] is None else (row["lo"], row["hi"])
-
-
-def rolling_top(calls: DataFrame, k: int = 10, days: int = WINDOW_DAYS) -> DataFrame:
-    """For every date, the ``k`` destinations most called in the ``days + 1`` dates ending on it.
+def rolling_top(calls: DataFrame, last: dt.date | None = None, k: int = 10, days: int = WINDOW_DAYS) -> DataFrame:
+    """For every date up to ``last``, the ``k`` destinations most called in the ``days + 1`` dates ending on it.
 
+    ``last`` is the last date of ``calls``, which is looked up if not given.
     Window sums are built from change points rather than by copying each call
     into every window: a day's count enters at its date and leaves ``days + 1``
     dates later, and a wallet is counted from the first date of each run of its
@@ -291,12 +278,12 @@ def rolling_top(calls: DataFrame, k: int = 10, days: int = WINDOW_DAYS) -> DataF
     empty. The per-date top ``k`` is cut first within hash buckets, so no date
     sends all of its destinations to one task.
     """
-    bounds = _date_bounds(calls)
     spark = calls.sparkSession
+    last = last or calls.agg(F.max("block_date")).first()[0]
     schema = "as_of_date date, rank int, destination_contract string, interaction_count bigint, unique_safe_wallets bigint"
-    if bounds is None:
+    if last is None:
         return spark.createDataFrame([], schema)
-    hi = F.lit(bounds[1])
+    hi = F.lit(last)
     span = days + 1
     counts = calls.groupBy("destination", "block_date").agg(F.count(F.lit(1)).alias("n"))
     count_deltas = counts.select("destination", F.col("block_date").alias("t"), F.col("n").alias("dc"),
@@ -337,4 +324,7 @@ def rolling_top(calls: DataFrame, k: int = 10, days: int = WINDOW_DAYS) -> DataF
 
 def rolling_30_day_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, the ten destinations most called in the 30 days up to it."""
-    return rolling_top(X.call_destinations(_t(spark, data_dir, "wallet_tx")), k=10, days=WINDOW_DAYS)
+    tx = _t(spark, data_dir, "wallet_tx")
+    # Copies cannot change the last date, so it is read before they are dropped.
+    sent = X.successful_executions(tx).select("block_date", X.destination().alias("destination")).transform(X.non_zero_destination)
+    return rolling_top(X.call_destinations(tx), sent.agg(F.max("block_date")).first()[0])

@@ -16,7 +16,7 @@ from calltally.functions.binary import BATCH_SELECTOR, hex_lower, starts_with
 from calltally.operators import calldata as C
 from calltally.operators import stats as S
 from calltally.operators import transactions as X
-from calltally.plans.rankings import batch_transactions_of, split_calls_of
+from calltally.plans.rankings import sent_batches_of, split_calls_of
 from calltally.sources import export as E
 from calltally.sources.tables import read_table
 
@@ -28,9 +28,19 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "wallet_tx"), read_table(spark, data_dir, "system_contracts")
 
 
-def _batches(spark: SparkSession, data_dir: str, columns=("tx_hash", "input")) -> DataFrame:
-    tx, system = _inputs(spark, data_dir)
-    return batch_transactions_of(tx, system).select(*columns)
+def _sent(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """Hash, input and ``more`` columns of each batch transaction, copies included."""
+    return sent_batches_of(*_inputs(spark, data_dir)).select("tx_hash", "input", *more)
+
+
+def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash and input of each batch transaction, once."""
+    return _sent(spark, data_dir).distinct()
+
+
+def _forwarded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forwarded calls of all batches; copies go after decoding, so no calldata is shuffled."""
+    return C.forwarded_addresses(_sent(spark, data_dir)).distinct()
 
 
 def batch_outcomes(batches: DataFrame) -> DataFrame:
@@ -50,6 +60,20 @@ def batch_outcomes(batches: DataFrame) -> DataFrame:
     )
 
 
+def execution_outcomes(tx: DataFrame, system: DataFrame) -> DataFrame:
+    """Per successful execution: ``tx_hash, address, block_date, destination, is_batch, decoded, calls``.
+
+    Only batches are decoded, and copies are dropped from the short result.
+    """
+    routers = F.broadcast(X.router_addresses(system))
+    sent = X.successful_executions(tx).withColumn("destination", X.destination()).join(
+        routers, F.col("destination") == F.col("router"), "left")
+    is_batch = F.col("router").isNotNull()
+    return batch_outcomes(sent.select(
+        "tx_hash", "address", "block_date", "destination", is_batch.alias("is_batch"), F.when(is_batch, F.col("input")).alias("input"),
+    )).distinct()
+
+
 # ---- Jobs --------------------------------------------------------------------------------------------------
 
 def decode_executions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,24 +104,24 @@ def inner_calls_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forwarded_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every destination a batch forwards a call to, one row per inner call, repeats kept."""
-    return C.forwarded_addresses(_batches(spark, data_dir)).transform(C.format_forwarded)
+    return _forwarded(spark, data_dir).transform(C.format_forwarded)
 
 
 def decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batch transaction that yields no forwarded address, with outcome and reason."""
-    return C.reject_outcomes(_batches(spark, data_dir)).transform(C.format_rejects)
+    return C.reject_outcomes(_sent(spark, data_dir)).distinct().transform(C.format_rejects)
 
 
 def forwarded_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forwarded inner calls per destination address over all batches."""
-    counts = S.forwarded_counts(C.forwarded_addresses(_batches(spark, data_dir)))
+    counts = S.forwarded_counts(_forwarded(spark, data_dir))
     return counts.select(hex_lower(F.col("to")).alias("destination_contract"), "multisend_interaction_count")
 
 
 def roundtrip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether re-encoding each successful execution's decoded fields gives back its input exactly."""
-    tx = X.successful_executions(read_table(spark, data_dir, "wallet_tx")).select("tx_hash", "input").distinct()
-    return C.roundtrip_audit(tx)
+    tx = X.successful_executions(read_table(spark, data_dir, "wallet_tx")).select("tx_hash", "input")
+    return C.roundtrip_audit(tx).distinct()
 
 
 def build_batches(spark: SparkSession, data_dir: str, router: str = DEFAULT_ROUTER) -> DataFrame:
@@ -126,7 +150,7 @@ def named_inner_calls_of(calls: DataFrame, selectors: DataFrame) -> DataFrame:
 
 def named_inner_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inner call of every batch named by the function its first four data bytes select."""
-    calls = C.inner_calls(_batches(spark, data_dir), C.REJECT).select("tx_hash", "call_index", "selector")
+    calls = C.inner_calls(_sent(spark, data_dir), C.REJECT).select("tx_hash", "call_index", "selector").distinct()
     return named_inner_calls_of(calls, read_table(spark, data_dir, "selectors")).select(
         "tx_hash", "call_index", "selector", "function_name"
     )
@@ -134,7 +158,7 @@ def named_inner_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selector_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per selector of inner batch calls: its name, calls, distinct destinations and distinct batches."""
-    calls = C.inner_calls(_batches(spark, data_dir), C.REJECT).select("tx_hash", "call_index", "selector", "to")
+    calls = C.inner_calls(_sent(spark, data_dir), C.REJECT).select("tx_hash", "call_index", "selector", "to").distinct()
     named = named_inner_calls_of(calls, read_table(spark, data_dir, "selectors"))
     return named.groupBy("selector").agg(
         F.first("function_name", ignorenulls=True).alias("function_name"),
@@ -146,10 +170,9 @@ def selector_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delegatecall_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contracts that batches delegate-call into, with call, batch and wallet counts."""
-    calls = C.inner_calls(_batches(spark, data_dir, ("tx_hash", "address", "input")), C.REJECT,
-                          keep=["tx_hash", "address"])
+    calls = C.inner_calls(_sent(spark, data_dir, "address"), C.REJECT, keep=["tx_hash", "address"])
     return (
-        calls.filter(F.col("operation") == 1)
+        calls.filter(F.col("operation") == 1).select("tx_hash", "address", "call_index", "to").distinct()
         .groupBy("to")
         .agg(
             F.count(F.lit(1)).alias("calls"),
@@ -161,10 +184,7 @@ def delegatecall_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _router_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    batches = _batches(spark, data_dir, ("tx_hash", "address", "block_date", "input")).withColumn(
-        "router", X.destination()
-    )
-    return batch_outcomes(batches)
+    return batch_outcomes(_sent(spark, data_dir, "address", "block_date").withColumn("router", X.destination())).distinct()
 
 
 def batch_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,8 +230,8 @@ def approx_batch_size_quantiles(spark: SparkSession, data_dir: str, accuracy: in
 
 def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many batch transactions fail to decode, per batch router and failure outcome."""
-    batches = _batches(spark, data_dir, ("tx_hash", "address", "input")).withColumn("router", X.destination())
-    rejects = C.reject_outcomes(batches)
+    batches = _sent(spark, data_dir, "address").withColumn("router", X.destination())
+    rejects = C.reject_outcomes(batches).distinct()
     return rejects.groupBy("router", "outcome").agg(
         F.count(F.lit(1)).alias("transactions"), F.count_distinct("address").alias("wallets")
     ).select(hex_lower(F.col("router")).alias("router"), "outcome", "transactions", "wallets")
@@ -319,19 +339,20 @@ def deep_calls_of(calls: DataFrame, system: DataFrame) -> DataFrame:
     none is a batch; a nested batch that fails to decode, or holds no record,
     stays as a leaf. A record's data is a strict part of its batch's bytes, so
     every round shortens the data being unpacked and the loop always ends.
-    Lineage is cut with ``checkpoint`` between rounds.
+    Lineage is cut with ``checkpoint`` between rounds, which store bytes only for calls that expand.
     """
     frontier = calls.select(
         "tx_hash", F.array(F.col("call_index")).alias("path"), F.lit(1).alias("depth"), "to", "data"
     )
     leaves = []
     while True:
-        walked = _nested_batches(frontier, system).checkpoint()
+        walked = _nested_batches(frontier, system).drop("data")
+        walked = walked.withColumns({c: F.when(F.col("_expands"), F.col(c)) for c in ("packed", "_offsets")}).checkpoint()
         leaves.append(walked.filter(~F.col("_expands")).select("tx_hash", "path", "depth", "to"))
         parents = walked.filter("_expands")
         if parents.isEmpty():
             break
-        children = C.explode_calls(parents.drop("to", "data"), C.REJECT, keep=["tx_hash", "path", "depth"])
+        children = C.explode_calls(parents.drop("to"), C.REJECT, keep=["tx_hash", "path", "depth"])
         frontier = children.select(
             "tx_hash", F.concat("path", F.array("call_index")).alias("path"), (F.col("depth") + 1).alias("depth"),
             "to", "data",
@@ -344,7 +365,6 @@ def deep_calls_of(calls: DataFrame, system: DataFrame) -> DataFrame:
 
 def deep_inner_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf call a wallet's batch finally makes, unpacking nested batches to any depth."""
-    tx, system = _inputs(spark, data_dir)
-    calls = C.inner_calls(batch_transactions_of(tx, system).select("tx_hash", "input"), C.REJECT)
-    return deep_calls_of(calls.select("tx_hash", "call_index", "to", "data"), system)
+    calls = C.inner_calls(_batches(spark, data_dir), C.REJECT)
+    return deep_calls_of(calls.select("tx_hash", "call_index", "to", "data"), read_table(spark, data_dir, "system_contracts"))
 

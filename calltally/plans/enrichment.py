@@ -255,6 +255,24 @@ def proxy_implementation_usage(spark: SparkSession, data_dir: str, as_of=DEFAULT
     )
 
 
+def explorer_lookup_backlog(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Contract lookups still to be made or repeated, those that hold up most recent interactions first.
+
+    A called address waits for its own reply until its latest one is good, then for that of the implementation it
+    names. Addresses are counted per awaited reply before its state is looked up, so a popular implementation is one row.
+    """
+    latest = EX.latest_replies(EX.parse_contract_responses(_t(spark, data_dir, "explorer_responses"))).select(
+        F.col("address").alias("_r"), "fetch_status", "implementation")
+    own = _combined(spark, data_dir, as_of, days).join(latest, F.col("address") == F.col("_r"), "left")
+    awaited = F.when(F.col("fetch_status") == "ok", F.col("implementation")).otherwise(F.col("address"))
+    waiting = own.groupBy(awaited.alias("address")).agg(
+        F.count(F.lit(1)).alias("waiting_contracts"), F.sum("amount_of_times_interacted_with").alias("waiting_interactions"))
+    reason = F.coalesce("fetch_status", F.lit("never_fetched"))
+    backlog = waiting.filter("address IS NOT NULL").join(latest, F.col("address") == F.col("_r"), "left").filter(reason != "ok").select(
+        "address", reason.alias("reason"), "waiting_contracts", "waiting_interactions")
+    return S.sort_by_count(backlog, "waiting_interactions", "address")
+
+
 def token_interactions(spark: SparkSession, data_dir: str, k: int = CAP) -> DataFrame:
     """The ``k`` most called all-time destinations that are tokens, with name and symbol."""
     stats = all_time_stats_of(_t(spark, data_dir, "wallet_tx"), _t(spark, data_dir, "system_contracts"))
@@ -296,7 +314,7 @@ def proxy_chain_resolution(spark: SparkSession, data_dir: str, max_hops: int | N
     latest = EX.latest_replies(EX.parse_contract_responses(_t(spark, data_dir, "explorer_responses"))).select(
         F.col("address").alias("_r"), F.col("fetch_status").alias("_fs"), F.col("implementation").alias("_impl"),
         F.col("abi_class").alias("_cls"),
-    )
+    ).checkpoint()
     state = latest.select(
         F.col("_r").alias("address"), F.col("_r").alias("cur"), F.array(F.col("_r")).alias("path"),
         F.lit(0).alias("hops"),

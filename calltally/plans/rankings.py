@@ -123,11 +123,10 @@ def all_time_stats_of(tx: DataFrame, system: DataFrame) -> DataFrame:
     return S.destination_stats(calls)
 
 
-def recent_direct_stats_of(tx: DataFrame, system: DataFrame, as_of, days: int = 30) -> DataFrame:
-    """Per destination stats over the trailing ``days`` x 24 hours, batch routers left out."""
+def direct_stats_of(tx: DataFrame, system: DataFrame) -> DataFrame:
+    """Per destination stats, batch routers left out."""
     calls = (
         X.successful_executions(tx)
-        .transform(lambda d: X.trailing_time(d, as_of, days))
         .select("tx_hash", F.col("address").alias("safe_wallet"), "block_date", X.destination().alias("destination"))
         .transform(X.non_zero_destination)
         .transform(lambda d: X.not_to_routers(d, system))
@@ -136,6 +135,11 @@ def recent_direct_stats_of(tx: DataFrame, system: DataFrame, as_of, days: int =
     return S.destination_stats(calls)
 
 
+def recent_direct_stats_of(tx: DataFrame, system: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Per destination stats over the trailing ``days`` x 24 hours, batch routers left out."""
+    return direct_stats_of(X.trailing_time(tx, as_of, days), system)
+
+
 def split_calls_of(tx: DataFrame, system: DataFrame) -> DataFrame:
     """One row per successful execution, ready to feed both the direct and the batch branch.
 
@@ -157,10 +161,17 @@ def split_calls_of(tx: DataFrame, system: DataFrame) -> DataFrame:
     return seal(calls.distinct())
 
 
+def sent_batches_of(tx: DataFrame, system: DataFrame) -> DataFrame:
+    """Successful executions sent to a batch router, copies included, so that nothing is shuffled.
+
+    Jobs with a short result decode these rows first and drop copies from the result.
+    """
+    return X.to_routers(X.successful_executions(tx).withColumn("destination", X.destination()), system).drop("destination")
+
+
 def batch_transactions_of(tx: DataFrame, system: DataFrame) -> DataFrame:
     """Successful executions sent to a batch router, one row per transaction, all columns."""
-    sent = X.successful_executions(tx).withColumn("destination", X.destination())
-    return X.to_routers(sent, system).drop("destination").transform(X.one_row_per_tx)
+    return sent_batches_of(tx, system).transform(X.one_row_per_tx)
 
 
 def recent_batches_of(tx: DataFrame, system: DataFrame, as_of, days: int = 30) -> DataFrame:

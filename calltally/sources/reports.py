@@ -31,15 +31,20 @@ def write_report_csv(df: DataFrame, path: str, single_file: bool = True) -> None
     out.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", "").csv(path)
 
 
+def null_markers(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` with empty texts and ``N/A`` in ``columns`` as null."""
+    return df.withColumns({c: F.when(~F.col(c).isin(*NULL_MARKERS), F.col(c)) for c in columns})
+
+
+def read_headed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read headed CSV as texts under the names in its header; records may hold line breaks, which stay as they are."""
+    return spark.read.options(**CSV_OPTIONS, multiLine=True, lineSep="\n").csv(path)
+
+
 def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headed stage file with an explicit schema; empty fields and ``N/A`` become null."""
     df = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", True).option("enforceSchema", False).csv(path)
-    for field in schema.fields:
-        if field.dataType.typeName() == "string":
-            df = df.withColumn(
-                field.name, F.when(~F.col(field.name).isin(*NULL_MARKERS), F.col(field.name))
-            )
-    return df
+    return null_markers(df, *(field.name for field in schema.fields if field.dataType.typeName() == "string"))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -30,6 +30,8 @@ SAFE_WALLETS = _schema(
 LABELS = _schema(("line_no", _L), ("address", _S), ("label", _S))
 EXPLORER_RESPONSES = _schema(("address", _S), ("fetched_at", _TS), ("request_ok", _BOOL), ("body", _S))
 TOKEN_SYMBOLS = _schema(("address", _S), ("symbol", _S), ("called_at", _TS))
+TOKEN_TRANSFERS = _schema(("tx_hash", _S), ("log_index", _L), ("call_index", T.IntegerType()), ("token", _B), ("amount", _S))
+TOKEN_PRICES = _schema(("token", _B), ("price_date", _D), ("decimals", T.IntegerType()), ("usd_price", T.DoubleType()))
 SELECTORS = _schema(("selector", _S), ("function_name", _S))
 PROTOCOL_MAP = _schema(("address", _S), ("protocol", _S))
 SYSTEM_CONTRACTS = _schema(
@@ -44,6 +46,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "token_labels": LABELS,
     "explorer_responses": EXPLORER_RESPONSES,
     "token_symbols": TOKEN_SYMBOLS,
+    "token_transfers": TOKEN_TRANSFERS,
+    "token_prices": TOKEN_PRICES,
     "selectors": SELECTORS,
     "protocol_map": PROTOCOL_MAP,
     "system_contracts": SYSTEM_CONTRACTS,

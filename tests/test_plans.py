@@ -20,3 +20,14 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     text = plan_text(R.top_contracts(spark, sf001))
     assert "PushedFilters: [IsNotNull(method), IsNotNull(success), EqualTo(method,execTransaction)" in text
     assert "loaded_at" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_short_results_of_batches_shuffle_no_calldata(spark, odd):
+    from calltally.plans import analytics, batches
+
+    jobs = (batches.roundtrip_audit, batches.forwarded_counts, batches.decode_rejects, batches.batch_size_stats, analytics.wallet_activity)
+    for job in jobs:
+        plan = job(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+        # Copies are dropped by the first aggregate above the scan; what it groups is what is shuffled.
+        keys = [line for line in plan.splitlines() if "Aggregate [" in line]
+        assert keys and not any("input#" in line for line in keys), job.__name__
