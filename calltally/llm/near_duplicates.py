@@ -5,10 +5,11 @@ least value stays; bins filled in an earlier round keep theirs. After as many ro
 fill one bin each, so every coordinate is always filled and agrees between two sets with their similarity.
 
 Sets that agree on a band of coordinates share a bucket. Buckets only propose pairs; each pair is confirmed on the full
-sets. A bucket first compares its members with the
-one that shares most buckets with others. Members that are already linked, directly or through
-others, need no further comparison; those left apart are then compared with every other member. So a group of
-thousands of copies costs a few comparisons a member, and no proposed link between different groups is skipped.
+sets. A bucket first compares its members with its hub, the text that shares most buckets with others. Members that are
+then linked, directly or through others, need no further comparison. Those left apart are compared with the rest by
+their differences from the hub: two sets can only be alike enough if they share a minimum of those differences, which
+their sizes and their overlaps with the hub give exactly. So they meet in a join on the first few differences, and a
+group of thousands of copies costs a few comparisons a member, while no proposed link between different groups is lost.
 """
 
 from __future__ import annotations
@@ -125,19 +126,49 @@ def _near_in_size(a: str, b: str, similarity: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * similarity
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, similarity: int) -> DataFrame:
-    """The pairs of ``pairs`` (a, b) that are alike enough on their full shingle sets."""
-    pairs = stored(pairs, "pairs")
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(classes.select("node", "first_id", "text_key"), "node")
-    wanted = wanted.withColumnRenamed("text_key", "first_key")
+def _shingle_sets(nodes: DataFrame, docs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
+    """The full shingle set of each of ``nodes``: node, shingles in ascending order."""
+    wanted = nodes.join(classes.select("node", "first_id", F.col("text_key").alias("first_key")), "node")
     texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key")))
-    sets = stored(texts.select("node", "text").mapInArrow(lambda b: _expand(b, size), "node long, shingles array<long>").dropDuplicates(["node"]), "shingles")
+    return stored(texts.select("node", "text").mapInArrow(lambda b: _expand(b, size), "node long, shingles array<long>").dropDuplicates(["node"]), "shingles")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The pairs of ``pairs`` (a, b) that are alike enough on their full shingle sets."""
     both = F.size(F.array_intersect("x", "y"))
     return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
             .filter(both * 100 >= similarity * (F.size("x") + F.size("y") - both)).select("a", "b"))
 
 
+def _sharing_differences(around: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Pairs (a, b) of texts around one hub, with different labels, that may be alike enough.
+
+    ``around`` has hub, node, label and ``away`` (true if the label is not the hub's); one text of each pair is away.
+    Let sets x and y share ``x_h`` and ``y_h`` shingles with the hub h, and ``o`` of their differences from it. They share
+    ``x_h + y_h - |h| + o`` shingles, so they are alike enough only if ``unit * o >= need(x) + need(y)`` as below. With all
+    differences in one fixed order, the first one shared has at least ``o`` left in both lists, itself included; later
+    ones than the least possible ``o`` allows are left out. Shingles that the hub lacks come first, as fewer texts share them.
+    """
+    unit = 2 * (100 + similarity)
+    met = (around.join(sets.select("node", F.col("shingles").alias("x")), "node")
+           .join(sets.select(F.col("node").alias("hub"), F.col("shingles").alias("h")), "hub")
+           .select("hub", "node", "label", "away", F.size("x").alias("n"), F.size("h").alias("n_hub"),
+                   F.array_except("x", "h").alias("added"), F.array_except("h", "x").alias("missing")))
+    need = 2 * similarity * F.col("n") - unit * (F.col("n") - F.size("added")) + (100 + similarity) * F.col("n_hub")
+    # No text needs less than the hub itself; a text that is not linked with the hub needs more than the opposite of that.
+    least = F.when(F.col("away"), -1).otherwise(1) * (100 - similarity) * F.col("n_hub")
+    lists = met.select("hub", "node", "label", "away", need.alias("need"), (need + least).alias("floor"), F.concat("added", "missing").alias("differences"))
+    total = F.size("differences")
+    some = F.least(total, F.greatest(F.lit(0), F.floor(total - F.col("floor") / unit).cast("int") + 1))
+    first = stored(lists.select("hub", "node", "label", "away", "need", total.alias("total"), F.posexplode(F.slice("differences", F.lit(1), some)).alias("at", "difference"))
+                   .select("hub", "difference", "node", "label", "away", "need", (unit * (F.col("total") - F.col("at"))).alias("left")), "differences")
+    other = first.select("hub", "difference", *(F.col(c).alias(f"{c}_2") for c in ("node", "label", "away", "need", "left")))
+    return (first.filter("away").join(other, ["hub", "difference"])
+            .filter("label <> label_2 AND (NOT away_2 OR node < node_2) AND least(left, left_2) >= need + need_2")
+            .select(F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b")).distinct())
+
+
 def group_near_duplicates(docs: DataFrame, size: int = SHINGLE, similarity: int = SIMILARITY,
                           bands: int = BANDS, rows: int = BAND_ROWS) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text): doc_id, text_key, n_shingles, component_id, kept.
@@ -162,20 +193,19 @@ def group_near_duplicates(docs: DataFrame, size: int = SHINGLE, similarity: int
     central = buckets.groupBy("node").agg(F.sum("members").alias("reach"))
     hubs = buckets.join(central, "node").groupBy("bucket").agg(F.max(F.struct("reach", "node", "n")).alias("hub"))
     buckets = stored(buckets.join(hubs, "bucket").select("bucket", "node", "n", "hub"), "buckets")
-    first = (buckets.filter((F.col("node") != F.col("hub.node")) & _near_in_size("n", "hub.n", similarity))
-             .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct())
-    links = stored(_confirmed(first, docs, classes, size, similarity), "links")
+    near = stored(buckets.filter(F.col("node") != F.col("hub.node")).select(F.col("hub.node").alias("hub"), F.col("hub.n").alias("n_hub"), "node", "n").distinct(), "pairs")
+    sets = _shingle_sets(near.select("node").union(near.select("hub")).distinct(), docs, classes, size)
+    first = near.filter(_near_in_size("n", "n_hub", similarity)).select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+    links = stored(_confirmed(first, sets, similarity), "links")
     labels = components(links)
 
-    placed = buckets.join(labels, "node", "left").select("bucket", "node", "n", F.col("hub.node").alias("hub"), F.coalesce("label", "node").alias("label"))
-    mixed = (placed.groupBy("bucket", "label").agg(F.count("*").alias("k")).groupBy("bucket")
-             .agg(F.max_by("label", F.struct("k", "label")).alias("main"), F.count("*").alias("labels")).filter("labels > 1").select("bucket", "main"))
-    apart = stored(placed.join(mixed, "bucket"), "apart")
-    other = apart.select("bucket", *(F.col(c).alias(f"{c}_2") for c in ("node", "n", "label")))
-    rest = (apart.filter("label <> main").join(other, "bucket")
-            .filter(F.expr("label <> label_2 AND (label_2 = main OR node < node_2) AND node <> hub AND node_2 <> hub") & _near_in_size("n", "n_2", similarity))
-            .select(F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b")).distinct())
-    more = stored(_confirmed(rest, docs, classes, size, similarity), "links")
+    placed = (buckets.filter(F.col("node") != F.col("hub.node")).join(labels, "node", "left")
+              .select("bucket", F.col("hub.node").alias("hub"), "node", F.coalesce("label", "node").alias("label")))
+    mixed = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high").select("bucket")
+    around = (placed.join(mixed, "bucket").select("hub", "node", "label").distinct()
+              .join(labels.select(F.col("node").alias("hub"), F.col("label").alias("hub_label")), "hub", "left")
+              .select("hub", "node", "label", (F.col("label") != F.coalesce("hub_label", "hub")).alias("away")))
+    more = stored(_confirmed(_sharing_differences(around, sets, similarity), sets, similarity), "links")
     if more.limit(1).count():
         labels = components(links.union(more))
 
