@@ -202,12 +202,17 @@ def group_near_duplicates(docs: DataFrame, size: int = SHINGLE, similarity: int
     placed = (buckets.filter(F.col("node") != F.col("hub.node")).join(labels, "node", "left")
               .select("bucket", F.col("hub.node").alias("hub"), "node", F.coalesce("label", "node").alias("label")))
     mixed = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high").select("bucket")
-    around = (placed.join(mixed, "bucket").select("hub", "node", "label").distinct()
+    around = stored(placed.join(mixed, "bucket").select("hub", "node", "label").distinct()
               .join(labels.select(F.col("node").alias("hub"), F.col("label").alias("hub_label")), "hub", "left")
-              .select("hub", "node", "label", (F.col("label") != F.coalesce("hub_label", "hub")).alias("away")))
+              .select("hub", "node", "label", (F.col("label") != F.coalesce("hub_label", "hub")).alias("away")), "around")
     more = stored(_confirmed(_sharing_differences(around, sets, similarity), sets, similarity), "links")
     if more.limit(1).count():
-        labels = components(links.union(more))
+        # Whole groups merge, so only their labels are followed, not all links again.
+        labels = stored(labels.union(around.select("node", F.col("node").alias("label")).distinct().join(labels, "node", "left_anti")), "labels")
+        groups = (more.join(labels.select(F.col("node").alias("a"), F.col("label").alias("x")), "a")
+                  .join(labels.select(F.col("node").alias("b"), F.col("label").alias("y")), "b").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())
+        merged = components(groups).select(F.col("node").alias("label"), F.col("label").alias("to"))
+        labels = labels.join(merged, "label", "left").select("node", F.coalesce("to", "label").alias("label"))
 
     joined = classes.select("node", "least_id").join(labels, "node")
     least = joined.groupBy("label").agg(F.min("least_id").alias("component_id"))
