@@ -5,12 +5,14 @@ decisions. For every decision, each context of the last 0 to ``depth`` bytes kee
 the next bit, and context-tree weighting mixes the estimates of all depths: a context stops at its own estimate or
 passes on to the longer context, in proportion to how well each codes the training data.
 
-Counts cover every byte of every training text. They are added up in Spark; only contexts that hold at least
-``context_share`` of all training bytes are kept as nodes, so the tree that tasks receive has at most
-``(depth + 1) / context_share`` contexts at any corpus size. Rarer contexts fall back on their shorter ones.
-
-The plain unigram score beside it needs the count of every word. Words above ``word_share`` of all tokens (at most
-``1 / word_share``) are looked up in the task; all others meet their counts in a join.
+Counts cover every byte of every training text, and every context that occurs is part of the tree. The tree is a table:
+its weights are folded from the longest contexts to the shortest, and the mixed estimates are handed back down, one
+join a depth. Strings of bytes that the texts to score hold but the training texts don't take part with a count of
+zero, so each ends up with the estimate of its longest known context.
+
+Byte strings above ``gram_share`` of all training bytes (at most ``1 / gram_share``) are looked up in the task, and so
+are words above ``word_share`` of all tokens for the plain unigram score; all others meet their values in a join.
+Neither share changes a score.
 """
 
 from __future__ import annotations
@@ -22,20 +24,20 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calltally.llm.common import batches_of, remainder, stored, table
 
 DEPTH = 5
-CONTEXT_SHARE = 5e-6
+GRAM_SHARE = 1e-7
 WORD_SHARE = 5e-6
 #: What is added to each word's count in the unigram score.
 SMOOTHING = 0.1
 END = b"\n"
 
 SCORED = ("row long, doc_id long, held_out boolean, n_tokens long, n_bytes long, score double, known long, "
-          "base double, word binary, times long")
+          "base double, word binary, gram long, times long")
 
 
 def _words(texts: pa.Array) -> list[list[bytes]]:
@@ -104,148 +106,101 @@ def corpus_counts(texts: DataFrame, depth: int = DEPTH) -> DataFrame:
     return counted.groupBy("word", "gram").agg(F.sum("n").alias("n"))
 
 
-def _log_gamma(x: np.ndarray) -> np.ndarray:
+def corpus_grams(texts: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """Each string of ``depth + 1`` bytes that occurs in the column ``text``, once for each task that meets it: gram."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = np.zeros(0, np.uint64)
+        for batch in batches:
+            for start, stop in batches_of(batch.column(0)):
+                keys, begins, _ = _grams(_words(batch.column(0).slice(start, stop - start)), depth)
+                inside = np.ones(len(keys), dtype=bool)
+                inside[(begins[:, None] - np.arange(1, depth + 1)).ravel()] = False
+                met = np.union1d(met, pd.unique(keys[inside]))
+                if len(met) > 1_500_000:
+                    yield pa.RecordBatch.from_arrays([pa.array(met.astype(np.int64))], names=["gram"])
+                    met = np.zeros(0, np.uint64)
+        yield pa.RecordBatch.from_arrays([pa.array(met.astype(np.int64))], names=["gram"])
+
+    return texts.select("text").mapInArrow(run, "gram long")
+
+
+def _log_gamma(x: Column) -> Column:
     """Stirling's series after a shift by eight."""
-    shift = np.log(x)
+    shift = x
     for k in range(1, 8):
-        shift += np.log(x + k)
+        shift = shift * (x + k)
     y = x + 8
-    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
+    return (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - F.log(shift)
 
 
-class ContextTree:
-    """The weighted estimates of all kept contexts.
+def gram_logs(grams: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """The log10 probability of each gram's last byte after the bytes before it: gram, log.
 
-    ``contexts`` has one frame for each depth with columns context, byte and n: for every kept context the counts
-    of the bytes that follow it. Every context's shorter ones must be there too.
+    ``grams`` has each gram of ``depth + 1`` bytes once, with its count n in the training texts, which may be zero. A
+    node is a context with the bits of the next byte so far; its key is the context, then a one and those bits.
     """
-
-    def __init__(self, contexts: list[pd.DataFrame]):
-        self.depth = len(contexts) - 1
-        nodes = [self._bits(c) for c in contexts]
-        below: tuple | None = None
-        for d in range(self.depth, -1, -1):
-            keys, zeros, ones = nodes[d]
-            stop = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
-            estimate = (ones + 0.5) / (zeros + ones + 1)
-            go = np.zeros(len(keys))
-            rest = [zeros.copy(), ones.copy()]
-            if below is not None and len(below[0]):
-                at = np.searchsorted(keys, self._shorter(below[0], d))
-                go += np.bincount(at, below[3], len(keys))
-                for k in (0, 1):
-                    rest[k] -= np.bincount(at, below[1 + k], len(keys))
-                has = np.bincount(at, minlength=len(keys)) > 0
-            else:
-                has = np.zeros(len(keys), dtype=bool)
-            # What no longer context covers is coded by this context's own estimate.
-            go += rest[0] * np.log1p(-estimate) + rest[1] * np.log(estimate)
-            weight = np.where(has, 1 / (1 + np.exp(np.clip(go - stop, -700, 700))), 1.0)
-            total = np.where(has, np.logaddexp(stop, go) - math.log(2), stop)
-            below = (keys, zeros, ones, total)
-            nodes[d] = (keys, estimate, weight)
-        self.keys, self.ones = [], []
-        mixed = left = None
-        for d, (keys, estimate, weight) in enumerate(nodes):
-            if d:
-                at = np.searchsorted(self.keys[-1], self._shorter(keys, d - 1))
-                mixed, left = after[0][at], after[1][at]
-            else:
-                mixed, left = np.zeros(len(keys)), np.ones(len(keys))
-            self.keys.append(keys)
-            self.ones.append(np.clip(mixed + left * estimate, 1e-12, 1 - 1e-12))
-            after = (mixed + left * weight * estimate, left * (1 - weight))
-        longest = contexts[-1]
-        known = np.sort((longest["context"].to_numpy().astype(np.uint64) << np.uint64(8)) | longest["byte"].to_numpy().astype(np.uint64))
-        self.known, self.logs = known, self._walk(known)
-
-    @staticmethod
-    def _shorter(keys: np.ndarray, depth: int) -> np.ndarray:
-        return keys & np.uint64((1 << (8 * depth + 8)) - 1)
-
-    @staticmethod
-    def _bits(counts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each context and each start of a byte's bits: how often 0 and 1 came next."""
-        counts = counts.sort_values(["context", "byte"])
-        context, byte = (counts[c].to_numpy().astype(np.uint64) for c in ("context", "byte"))
-        n = counts["n"].to_numpy().astype(float)
-        levels = []
-        for i in range(8 if len(n) else 0):
-            keys = (context << np.uint64(8)) | np.uint64(1 << i) | (byte >> np.uint64(8 - i))
-            bit = ((byte >> np.uint64(7 - i)) & np.uint64(1)).astype(bool)
-            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-            levels.append((keys[starts], np.add.reduceat(n * ~bit, starts), np.add.reduceat(n * bit, starts)))
-        if not levels:
-            return np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
-        keys, zeros, ones = (np.concatenate(x) for x in zip(*levels, strict=True))
-        order = np.argsort(keys)
-        return keys[order], zeros[order], ones[order]
-
-    def log10(self, grams: np.ndarray) -> np.ndarray:
-        """The log10 probability of each gram's last byte after the bytes before it."""
-        order = np.argsort(grams)  # near lookups follow each other
-        sought, out = grams[order], np.empty(len(grams))
-        if len(self.known):
-            at = np.minimum(np.searchsorted(self.known, sought), len(self.known) - 1)
-            hit = self.known[at] == sought
+    bits = lambda rows: rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("i")).select(
+        *rows.columns, F.expr("(gram - (gram & 255)) | shiftleft(1L, i) | shiftright(gram & 255, 8 - i)").alias("key"),
+        F.expr("(shiftright(gram & 255, 7 - i) & 1) = 1").alias("bit"))
+    shorter = lambda d: F.col("key").bitwiseAND(F.lit((1 << (8 * d + 8)) - 1))
+    zeros, ones, stop, go = (F.col(c) for c in ("zeros", "ones", "stop", "go"))
+    levels: list[DataFrame] = []
+    for d in range(depth, -1, -1):
+        if d == depth:
+            # Dealt out by context, a gram moves once and not once for each of its bits.
+            dealt = bits(grams.select(F.shiftright("gram", 8).alias("context"), "gram", "n").repartition("context"))
+            level = dealt.groupBy("context", "key").agg(F.sum(F.when(~F.col("bit"), F.col("n")).otherwise(0)).alias("zeros"),
+                                            F.sum(F.when(F.col("bit"), F.col("n")).otherwise(0)).alias("ones"))
         else:
-            at, hit = np.zeros(len(grams), np.int64), np.zeros(len(grams), dtype=bool)
-        out[order[hit]] = self.logs[at[hit]]
-        out[order[~hit]] = self._walk(sought[~hit])
-        return out
-
-    def _walk(self, grams: np.ndarray) -> np.ndarray:
-        """Follow each bit to its longest kept context."""
-        byte, context = grams & np.uint64(255), grams >> np.uint64(8)
-        total = np.zeros(len(grams))
-        for i in range(8):
-            prefix = np.uint64(1 << i) | (byte >> np.uint64(8 - i))
-            one = np.full(len(grams), 0.5)
-            open_ = np.arange(len(grams))
-            for d in range(self.depth, -1, -1):
-                keys = self.keys[d]
-                if not len(keys) or not len(open_):
-                    continue
-                sought = self._shorter((context[open_] << np.uint64(8)) | prefix[open_], d)
-                at = np.minimum(np.searchsorted(keys, sought), len(keys) - 1)
-                hit = keys[at] == sought
-                one[open_[hit]] = self.ones[d][at[hit]]
-                open_ = open_[~hit]
-            total += np.log10(np.where((byte >> np.uint64(7 - i)) & np.uint64(1), one, 1 - one))
-        return total
-
-
-def fit_tree(counts: DataFrame, depth: int = DEPTH, context_share: float = CONTEXT_SHARE) -> ContextTree:
-    """Build the tree from ``corpus_counts``; the driver receives at most ``(depth + 1) / context_share`` contexts."""
-    grams = counts.filter("gram is not null")
-    total = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    by_depth = (
-        grams.select(F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("depth"), "gram", "n")
-        .select("depth", F.expr("gram & (shiftleft(1L, 8 * depth + 8) - 1)").alias("gram"), "n")
-        .groupBy("depth", "gram").agg(F.sum("n").alias("n"))
-        .groupBy("depth", F.expr("shiftright(gram, 8)").alias("context"))
-        .agg(F.sum("n").alias("total"), F.collect_list(F.struct(F.expr("gram & 255").alias("byte"), "n")).alias("next"))
-        .filter(F.col("total") >= total * context_share)
-        .select("depth", "context", F.inline("next"))
-    )
-    kept = by_depth.toPandas()
-    return ContextTree([kept[kept["depth"] == d] for d in range(depth + 1)])
+            level = levels[0].groupBy(shorter(d).alias("key")).agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("total").alias("go"))
+        level = level.withColumn("stop", _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi))
+        if d == depth:
+            weight, total = F.lit(1.0), stop
+        else:
+            weight, total = 1 / (1 + F.exp(go - stop)), F.greatest(stop, go) + F.log1p(F.exp(-F.abs(stop - go))) - math.log(2)
+        levels.insert(0, stored(level.select("key", "zeros", "ones", weight.alias("weight"), total.alias("total")), "tree_level"))
+    estimate = (ones + 0.5) / (zeros + ones + 1)
+    mixed, left = F.col("mixed"), F.col("left")
+    above = None
+    for d, level in enumerate(levels):
+        if above is None:
+            level = level.withColumns({"mixed": F.lit(0.0), "left": F.lit(1.0), "one": F.lit(0.5)})
+        else:
+            level = level.withColumn("up", shorter(d - 1)).join(above.withColumnRenamed("key", "up"), "up")
+        # A node that training never met takes over what its longest known context says.
+        one = F.when(zeros + ones > 0, F.greatest(F.lit(1e-12), F.least(F.lit(1 - 1e-12), mixed + left * estimate))).otherwise(F.col("one"))
+        above = level.select("key", (mixed + left * F.col("weight") * estimate).alias("mixed"), (left * (1 - F.col("weight"))).alias("left"), one.alias("one"))
+    said = F.when(F.col("bit"), F.col("one")).otherwise(1 - F.col("one"))
+    return bits(grams.select("gram")).join(above.select("key", "one"), "key").groupBy("gram").agg(F.sum(F.log10(said)).alias("log"))
 
 
-def _score(batches: Iterator[pa.RecordBatch], tree, frequent) -> Iterator[pa.RecordBatch]:
-    """A row for each text, and one for each of its words that is not in ``frequent``."""
-    tree, (logs, unseen) = tree.value, frequent.value
-    names = [c.split()[0] for c in SCORED.split(", ")]
+def _score(batches: Iterator[pa.RecordBatch], depth: int, grams, frequent) -> Iterator[pa.RecordBatch]:
+    """A row for each text, one for each of its words that is not in ``frequent``, and one for each gram not in ``grams``."""
+    (known_grams, gram_log), (logs, unseen) = grams.value, frequent.value
+    schema = pa.schema([(n, {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "binary": pa.binary()}[t])
+                        for n, t in (c.split() for c in SCORED.split(", "))])
+
+    def rows_of(**columns: pa.Array) -> pa.RecordBatch:
+        n = len(columns["row"])
+        return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(n, f.type)) for f in schema], schema=schema)
+
     for batch in batches:
         for start, stop in batches_of(batch.column("text")):
             part = batch.slice(start, stop - start)
-            texts = _words(part.column("text"))
-            keys, begins, ends = _grams(texts, tree.depth)
+            texts, numbers = _words(part.column("text")), part.column("row").to_numpy()
+            keys, begins, ends = _grams(texts, depth)
             codes, found = pd.factorize(keys)
-            each = tree.log10(found)[codes]
+            at = np.searchsorted(known_grams, found)
+            hit = np.append(known_grams, np.uint64(2**64 - 1))[at] == found
+            each = np.where(hit, np.append(gram_log, 0.0)[at], 0.0)[codes]
             scores = np.add.reduceat(np.append(each, 0.0), np.stack([begins, ends], 1).ravel())[::2]
+            places = np.flatnonzero(~hit[codes])
+            owner = np.searchsorted(ends, places, side="right")
+            inside = places >= begins[owner]
+            pairs, times = np.unique(owner[inside] * len(found) + codes[places[inside]], return_counts=True)
+            yield rows_of(row=pa.array(numbers[pairs // len(found)]), gram=pa.array(found[pairs % len(found)].astype(np.int64)), times=pa.array(times))
             known, base, rows, rare, times = [], [], [], [], []
-            for row, words in zip(part.column("row").to_pylist(), texts, strict=True):
+            for row, words in zip(numbers.tolist(), texts, strict=True):
                 n, total = 1 - unseen, logs[END]
                 for word, k in Counter(words).items():
                     log = logs.get(word)
@@ -258,25 +213,20 @@ def _score(batches: Iterator[pa.RecordBatch], tree, frequent) -> Iterator[pa.Rec
                         total += k * log
                 known.append(n)
                 base.append(total)
-            none = pa.nulls(len(texts))
-            whole = [part.column("row"), part.column("doc_id"), part.column("held_out"), pa.array([len(w) + 1 for w in texts]),
-                     pa.array(ends - begins), pa.array(scores), pa.array(known), pa.array(base), none.cast(pa.binary()), none.cast(pa.int64())]
-            yield pa.RecordBatch.from_arrays(whole, names=names)
-            none = pa.nulls(len(rows))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(rows, pa.int64()), none.cast(pa.int64()), none.cast(pa.bool_()), none.cast(pa.int64()), none.cast(pa.int64()),
-                none.cast(pa.float64()), none.cast(pa.int64()), none.cast(pa.float64()), pa.array(rare, pa.binary()), pa.array(times, pa.int64()),
-            ], names=names)
-
-
-def score_texts(docs: DataFrame, train: DataFrame, depth: int = DEPTH, context_share: float = CONTEXT_SHARE,
-                word_share: float = WORD_SHARE) -> DataFrame:
+            yield rows_of(row=part.column("row"), doc_id=part.column("doc_id"), held_out=part.column("held_out"), n_tokens=pa.array([len(w) + 1 for w in texts]),
+                          n_bytes=pa.array(ends - begins), score=pa.array(scores), known=pa.array(known), base=pa.array(base))
+            yield rows_of(row=pa.array(rows, pa.int64()), word=pa.array(rare, pa.binary()), times=pa.array(times, pa.int64()))
+
+
+def score_texts(docs: DataFrame, train: DataFrame, depth: int = DEPTH, gram_share: float = GRAM_SHARE,
+                word_share: float = WORD_SHARE, fresh: DataFrame | None = None) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text, held_out) with a model of the column ``text`` of ``train``.
 
     Returns doc_id, held_out, n_tokens (words and the end), n_known (tokens seen in training), train_tokens,
     base_score (smoothed unigram log10 probability), score (the tree's log10 probability) and bits_per_byte (code
     length). A null text counts as empty; an empty text is just its end. Repeated rows and ids are scored each on
-    their own. Without training texts every bit has probability one half.
+    their own. Without training texts every bit has probability one half. ``fresh`` may name the rows of ``docs`` whose
+    texts are not all in ``train``; without it every row is taken for one.
     """
     spark = docs.sparkSession
     counts = stored(corpus_counts(train, depth), "corpus_counts")
@@ -287,25 +237,39 @@ def score_texts(docs: DataFrame, train: DataFrame, depth: int = DEPTH, context_s
     frequent = {bytes(w): log(n) for w, n in words.filter(F.col("n") >= max(1.0, tokens * word_share)).select("word", "n").toLocalIterator()}
     ends = words.filter(F.col("word") == F.lit(END)).select("n").first()
     frequent[END] = log(ends[0] if ends else 0)
-    tree = spark.sparkContext.broadcast(fit_tree(counts, depth, context_share))
     known = spark.sparkContext.broadcast((frequent, int(ends is None)))
+
+    trained = counts.filter("gram is not null").select("gram", "n")
+    n_bytes = trained.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    grams = stored(trained.unionByName(corpus_grams(docs if fresh is None else fresh, depth).withColumn("n", F.lit(0).cast("long"))).groupBy("gram").agg(F.sum("n").alias("n")), "grams")
+    logs = stored(gram_logs(grams, depth), "gram_logs")
+    often = grams.filter(F.col("n") >= max(1.0, n_bytes * gram_share)).join(logs, "gram").select("gram", "log").toArrow()
+    keys, values = often["gram"].to_numpy().astype(np.uint64), often["log"].to_numpy()
+    order = np.argsort(keys)
+    looked_up = spark.sparkContext.broadcast((keys[order], values[order]))
+
+    # Words hold no line feed, so keys that start with one are free for grams, and for a text's own row, which meets
+    # no value; its number spreads such rows over the join's tasks.
+    gram_key = F.concat(F.lit("\ng"), F.col("gram").cast("string")).cast("binary")
     scored = (
         docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "held_out", "text")
-        .mapInArrow(lambda b: _score(b, tree, known), SCORED)
-        # A text's own row meets no count; its number as text spreads such rows over the join's tasks.
-        .withColumn("at", F.coalesce("word", F.concat(F.lit("\n "), F.col("row").cast("string")).cast("binary")))
+        .mapInArrow(lambda b: _score(b, depth, looked_up, known), SCORED)
+        .withColumn("at", F.coalesce("word", gram_key, F.concat(F.lit("\n "), F.col("row").cast("string")).cast("binary")))
     )
+    values = words.select(F.col("word").alias("at"), "n", F.lit(None).cast("double").alias("log")).unionByName(
+        logs.select(gram_key.alias("at"), F.lit(None).cast("long").alias("n"), "log"))
     count = F.coalesce(F.col("n"), F.lit(0))
     rare = F.col("word").isNotNull()
     return (
-        scored.join(words.select(F.col("word").alias("at"), "n"), "at", "left")
-        .select("row", "doc_id", "held_out", "n_tokens", "n_bytes", "score",
+        scored.join(values, "at", "left")
+        .select("row", "doc_id", "held_out", "n_tokens", "n_bytes",
+                F.when(F.col("gram").isNotNull(), F.col("times") * F.col("log")).otherwise(F.col("score")).alias("score"),
                 F.when(rare, F.when(count > 0, F.col("times")).otherwise(0)).otherwise(F.col("known")).alias("known"),
                 F.when(rare, F.col("times") * F.log10((count + SMOOTHING) / F.lit(whole))).otherwise(F.col("base")).alias("base"))
         .groupBy("row")
         .agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
              F.sum("known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"), F.sum("base").alias("base_score"),
-             F.max("score").alias("score"), (-F.max("score") * math.log2(10) / F.max("n_bytes")).alias("bits_per_byte"))
+             F.sum("score").alias("score"), (-F.sum("score") * math.log2(10) / F.max("n_bytes")).alias("bits_per_byte"))
         .drop("row")
     )
 
@@ -313,4 +277,4 @@ def score_texts(docs: DataFrame, train: DataFrame, depth: int = DEPTH, context_s
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a model of nine tenths of them, chosen by a checksum of their id."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", (remainder("doc_id", 10) == 0).alias("held_out"))
-    return score_texts(docs, docs.filter("not held_out"))
+    return score_texts(docs, docs.filter("not held_out"), fresh=docs.filter("held_out"))
