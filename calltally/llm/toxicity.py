@@ -36,7 +36,7 @@ PATTERNS = {
 MINED = 9
 #: Besides whole words, beginnings of words of these lengths in bytes are looked at, as insults come in many forms.
 HEADS = (4, 5, 6, 7)
-#: Most rows that each of the two fits reads: labelled rows for word lists, and rows for the classifier.
+#: Most rows that the fit of the classifier reads; the word lists are counted over all labelled rows.
 SAMPLE_ROWS = 20_000
 #: Most words and beginnings that the mined lists, and the classifier, hold.
 TERMS = 20_000
@@ -190,7 +190,7 @@ def fit_classifier(rows: DataFrame, terms: np.ndarray, scale: np.ndarray, penalt
 def _fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
     """Learn from ``docs`` (doc_id, text): sorted terms, their weights, and the intercept."""
     known = labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("double").alias("y"))
-    mined = telling_terms(_sampled(docs.join(known, "doc_id"), SAMPLE_ROWS))
+    mined = telling_terms(docs.join(known, "doc_id"))
     terms = np.array([t for t, _ in mined], dtype=np.int64).astype(np.uint64)
     lexicons = [terms[i::MINED] for i in range(MINED)]
     votes = stored(cast_votes(docs.select("doc_id", "text"), lexicons).select("doc_id", "votes").join(known, "doc_id", "left"), "votes")
