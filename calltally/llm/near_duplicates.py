@@ -169,14 +169,10 @@ def _sharing_differences(around: DataFrame, sets: DataFrame, similarity: int) ->
             .select(F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b")).distinct())
 
 
-def group_near_duplicates(docs: DataFrame, size: int = SHINGLE, similarity: int = SIMILARITY,
-                          bands: int = BANDS, rows: int = BAND_ROWS) -> DataFrame:
-    """One row for each row of ``docs`` (doc_id, text): doc_id, text_key, n_shingles, component_id, kept.
+def _grouped(docs: DataFrame, size: int, similarity: int, bands: int = BANDS, rows: int = BAND_ROWS) -> DataFrame:
+    """One row for each row of ``docs`` (doc_id, text): doc_id, text_key, n_shingles, component_id and group.
 
-    Two texts are linked if 100 times the shared shingles is at least ``similarity`` times all shingles of both.
-    ``component_id`` is the smallest doc_id reachable over links; ``kept`` marks the rows that have it as their own id.
-    Words are lower-cased (A-Z) and split at white space. A text of fewer than ``size`` words is one shingle. A null or
-    empty text has none and is linked with nothing. Rows without an id are linked through but never kept.
+    ``group`` is the same for all rows that links connect, also where none has an id; it is null without words.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
     signed = stored(docs.mapInArrow(
@@ -216,21 +212,37 @@ def group_near_duplicates(docs: DataFrame, size: int = SHINGLE, similarity: int
 
     joined = classes.select("node", "least_id").join(labels, "node")
     least = joined.groupBy("label").agg(F.min("least_id").alias("component_id"))
-    grouped = joined.join(least, "label").select("node", "component_id")
-    ids = classes.select("node", "least_id").join(grouped, "node", "left").select(F.col("node").alias("set_key"), F.coalesce("component_id", "least_id").alias("component_id"))
+    grouped = joined.join(least, "label").select("node", "label", "component_id")
+    ids = classes.select("node", "least_id").join(grouped, "node", "left").select(F.col("node").alias("set_key"), F.coalesce("component_id", "least_id").alias("component_id"), F.coalesce("label", "node").alias("group"))
     alone = F.col("n_shingles") == 0
     return (signed.drop("bands").join(ids, "set_key", "left")
             .withColumn("component_id", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")))
-            .select("doc_id", "text_key", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept")))
+            .select("doc_id", "text_key", "n_shingles", "component_id", F.when(~alone, F.col("group")).alias("group")))
+
+
+def group_near_duplicates(docs: DataFrame, size: int = SHINGLE, similarity: int = SIMILARITY,
+                          bands: int = BANDS, rows: int = BAND_ROWS) -> DataFrame:
+    """One row for each row of ``docs`` (doc_id, text): doc_id, text_key, n_shingles, component_id, kept.
+
+    Two texts are linked if 100 times the shared shingles is at least ``similarity`` times all shingles of both.
+    ``component_id`` is the smallest doc_id reachable over links; ``kept`` marks the rows that have it as their own id.
+    Words are lower-cased (A-Z) and split at white space. A text of fewer than ``size`` words is one shingle. A null or
+    empty text has none and is linked with nothing. Rows without an id are linked through but not marked as kept.
+    """
+    return _grouped(docs, size, similarity, bands, rows).select(
+        "doc_id", "text_key", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group the row with the smallest doc_id stays.
 
-    Rows that repeat an id and text stay once; rows without words all stay.
+    Rows without an id come after all others, so one of them stays if its group has no id. Rows without words all stay.
     """
-    grouped = group_near_duplicates(docs, size, similarity)
-    kept = grouped.filter("kept OR n_shingles = 0").groupBy("doc_id", "text_key").agg(F.min("n_shingles").alias("_n"))
+    grouped = stored(_grouped(docs, size, similarity), "groups")
+    first = grouped.filter("n_shingles > 0").groupBy("group").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "n_shingles")).alias("one"))
+    kept = first.select("one.doc_id", "one.text_key", F.col("one.n_shingles").alias("_n")).union(
+        grouped.filter("n_shingles = 0").select("doc_id", "text_key", F.col("n_shingles").alias("_n")).distinct())
     keyed = docs.withColumns({"_id": F.col("doc_id").cast("long"), "_text": F.xxhash64("text")})
     found = keyed.join(kept, keyed["_id"].eqNullSafe(kept["doc_id"]) & (keyed["_text"] == kept["text_key"])).select(*(keyed[c] for c in keyed.columns), "_n")
     place = F.row_number().over(Window.partitionBy("_id", "_text").orderBy("_id"))
