@@ -36,6 +36,8 @@ ENCODINGS = [
     (re.compile(r"[A-Za-z0-9+/]+\Z"), "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
     (re.compile(r"[A-Za-z0-9_-]+\Z"), "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"),
 ]
+#: Where no encoding fits a whole token, its longest runs of either 64-symbol alphabet are tested.
+RUNS = (re.compile(r"[A-Za-z0-9+/]{20,}"), re.compile(r"[A-Za-z0-9_-]{20,}"))
 RATE = 0.01
 #: p-values are counted by their logarithm, down to 10 to the -30, in steps of a twentieth.
 STEPS, LEAST = 20, -30
@@ -52,10 +54,10 @@ def _upper(z: float) -> float:
 def randomness(token: str) -> float | None:
     """The combined p-value that ``token`` is a run of equally likely symbols; None if it can't be encoded bytes.
 
-    A token without a digit, or without a letter, is a word, a name or a number. The chi-squared value is compared
-    with its exact mean and variance at this length, so short tokens are judged fairly.
+    A token without a letter is a number; one without a digit is a word or a name, unless capitals follow small letters.
+    The chi-squared value is compared with its exact mean and variance at this length, so short tokens are judged fairly.
     """
-    if not re.search("[0-9]", token) or not re.search("[A-Za-z]", token):
+    if not re.search("[A-Za-z]", token) or not re.search("[0-9]|[a-z].*[A-Z]", token):
         return None
     symbols = next((s for form, s in ENCODINGS if form.match(token)), None)
     if symbols is None:
@@ -75,6 +77,16 @@ def randomness(token: str) -> float | None:
     return math.exp(-half) * (1 + half + half * half / 2)  # Fisher's sum over three tests
 
 
+def _candidates(text: str) -> Iterator[re.Match]:
+    """Long tokens; one that mixes both 64-symbol alphabets, such as a path with hyphens, gives its runs of each."""
+    for m in TOKEN.finditer(text):
+        if re.search("[+/]", m[0]) and re.search("[_-]", m[0]):
+            for run in RUNS:
+                yield from run.finditer(text, m.start(), m.end())
+        else:
+            yield m
+
+
 def _spans(text: str) -> tuple[list[dict], list[dict]]:
     found = []
     if "=" in text or ":" in text:
@@ -85,6 +97,7 @@ def _spans(text: str) -> tuple[list[dict], list[dict]]:
     for m in TOKEN.finditer(text):
         if m.end() - m.start() >= 32:
             found += [(h.start(), 2, h.end()) for h in HEX.finditer(text, m.start(), m.end())]
+    for m in _candidates(text):
         p = randomness(m[0])
         if p is not None:
             step = max(LEAST * STEPS, math.floor(math.log10(max(p, 1e-300)) * STEPS))
