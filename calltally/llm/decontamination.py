@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calltally.llm.common import Lookup, WordHasher, batches_of, byte_class, mix, table
@@ -94,6 +94,17 @@ def _scan(batches: Iterator[pa.RecordBatch], windows) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([*kept.columns, *new], names=[*kept.schema.names, "n_words", "hits", "spans", "items"])
 
 
+def _joined(spans: Column, text: Column) -> Column:
+    """Sorted ``spans``, with those that no word of ``text`` keeps apart made one."""
+    def add(done: Column, span: Column) -> Column:
+        last = F.element_at(done, -1)
+        apart = F.substring(text, last["end"] + 1, span["start"] - last["end"]).rlike(WORD.pattern)
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
+        return F.when(apart, F.concat(done, F.array(span))).otherwise(F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(longer)))
+
+    return F.when(F.size(spans) < 2, spans).otherwise(F.aggregate(F.slice(spans, F.lit(2), F.size(spans)), F.slice(spans, 1, 1), add))
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Add to ``docs`` (with a column text): n_words, hits (places of words inside an occurring window, from 0), spans
     (code points from the first to the last word of each run of hits) and items (ids with an occurring window).
@@ -121,7 +132,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, sli
     merged = parts.groupBy("_row").agg(
         F.max("n_words").alias("n_words"),
         *(F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hits", "spans", "items")))
-    return numbered.join(merged, "_row").drop("_row")
+    return numbered.join(merged, "_row").drop("_row").withColumn("spans", _joined(F.col("spans"), F.col("text")))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -129,11 +140,11 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDO
     return find_passages(docs, benchmark, size).filter(F.size("hits") == 0).select(*docs.columns)
 
 
-def remove_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
+def remove_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """All rows of ``docs``, with each run of words that a benchmark window covers cut out of the text."""
     pieces = F.expr("""concat(transform(spans, (s, i) -> substring(text, if(i = 0, 0, spans[i - 1].end) + 1,
         s.start - if(i = 0, 0, spans[i - 1].end))), array(substring(text, spans[size(spans) - 1].end + 1)))""")
-    found = find_passages(docs, benchmark, size)
+    found = find_passages(docs, benchmark, size, slice_bytes)
     return found.withColumn("text", F.when(F.size("spans") > 0, F.array_join(pieces, "")).otherwise(F.col("text"))).select(*docs.columns)
 
 
