@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,20 +15,27 @@ from calltally.plans.batches import decode_export_rows
 from calltally.sources.reports import null_markers, read_headed_csv, write_report_csv, write_table
 from calltally.sources.tables import read_table
 
-_LINES_A_PARTITION = 1 << 33  # monotonically_increasing_id counts from a multiple of this in each partition
+
+def _numbered(records: DataFrame) -> DataFrame:
+    """Add ``line_no`` to headed CSV ``records``: their place from 1, over all part files in the order of their names."""
+    placed = records.select("*", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("id"))
+    # A file that may hold line breaks in records is read in one piece, so its ids follow each other.
+    files = placed.groupBy("file").agg(F.min("id").alias("first"), F.count("*").alias("n")).orderBy("file").collect()
+    before = accumulate((f["n"] for f in files), initial=0)
+    shifts = records.sparkSession.createDataFrame([(f["file"], n + 1 - f["first"]) for f, n in zip(files, before, strict=False)], "file string, shift long")
+    return placed.join(F.broadcast(shifts), "file").withColumn("line_no", F.col("id") + F.col("shift")).drop("file", "id", "shift")
 
 
 def load_labels(spark: SparkSession, files: dict[str, str], path: str) -> DataFrame:
     """Load label files, given as source name and path, into one label table at ``path`` and return it.
 
-    Each source is one headed CSV file with columns ``address`` and ``label``. Records keep their place in the file as
+    Each source is a headed CSV file, or a folder of such files that are read in parallel and follow each other by name,
+    with columns ``address`` and ``label``. Records keep their place in the source as
     ``line_no``, from 1; a record may hold line breaks. Texts are unchanged, but empty fields and ``N/A`` become null.
     """
     parts = []
     for source, file in files.items():
-        # A file that may hold line breaks in records is read in one piece, so its records are numbered in order.
-        records = read_headed_csv(spark, file).select(
-            F.lit(source).alias("source"), (F.monotonically_increasing_id() % _LINES_A_PARTITION + 1).alias("line_no"), "address", "label")
+        records = _numbered(read_headed_csv(spark, file)).select(F.lit(source).alias("source"), "line_no", "address", "label")
         parts.append(null_markers(records, "address", "label"))
     table = parts[0]
     for part in parts[1:]:

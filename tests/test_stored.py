@@ -22,6 +22,16 @@ def test_label_files_keep_order_and_text(spark, tmp_path):
     assert [tuple(r) for r in got] == [(source, *row) for source in ("account", "token") for row in want]
 
 
+def test_labels_in_part_files_are_numbered_through(spark, tmp_path):
+    folder = tmp_path / "parts"
+    folder.mkdir()
+    for k, n in enumerate((3, 40, 1, 7)):
+        (folder / f"part-{k}.csv").write_text("address,label\n" + "".join(f'0x{k}{i:02},"a\nb"\n' for i in range(n)))
+    got = stored.load_labels(spark, {"account": str(folder)}, str(tmp_path / "table")).orderBy("line_no").collect()
+    assert [r["line_no"] for r in got] == list(range(1, 52))
+    assert [r["address"] for r in got] == [f"0x{k}{i:02}" for k, n in enumerate((3, 40, 1, 7)) for i in range(n)]
+
+
 def test_stored_rankings_are_enriched_like_the_reports(spark, sf001, tmp_path):
     write_report_csv(rankings.all_destination_stats(spark, sf001), str(tmp_path / "a"), single_file=False)
     write_report_csv(batches.combined_interactions(spark, sf001), str(tmp_path / "c"), single_file=False)
