@@ -84,21 +84,16 @@ class WordHasher:
             steps[0] = 1
             setattr(self, name, np.multiply.accumulate(steps))
 
-    def __call__(self, texts: pa.Array, heads: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all words in order, and for each text the index of its first word (with a closing entry).
-
-        With ``heads``, each word has a row of hashes: its own, and one for its first bytes of each length in
-        ``heads`` (its own again if the word is no longer than that).
-        """
+    def spans(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes of all texts, where each text begins (with a closing entry), and each word's start and end."""
         texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
         _, offsets, data = texts.buffers()
         offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
         first, size = int(offsets[0]), int(offsets[-1] - offsets[0])
         if not size:
-            return np.zeros((0, 1 + len(heads)) if heads else 0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+            none = np.zeros(0, np.int64)
+            return np.zeros(0, np.uint8), offsets - first, none, none
         raw, offsets = np.frombuffer(data, dtype=np.uint8)[first : first + size], offsets - first
-        if size >= len(self.powers):
-            self._extend(size)
         word = self.inside[raw]
         opens = np.ones(size + 1, dtype=bool)
         opens[1:-1] = ~word[:-1]
@@ -108,15 +103,30 @@ class WordHasher:
         closes[:-1] = ~word[1:]
         edges = offsets[(offsets > 0) & (offsets <= size)] - 1
         closes[edges] = True
-        ends = np.flatnonzero(word & closes) + 1
+        return raw, offsets, starts, np.flatnonzero(word & closes) + 1
+
+    def hashes(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, heads: tuple[int, ...] = ()) -> np.ndarray:
+        """The hash of each word, or with ``heads`` a row of hashes as in :meth:`__call__`."""
+        size = len(raw)
+        if size >= len(self.powers):
+            self._extend(size)
         sums = np.zeros(size + 1, dtype=np.uint64)
         np.cumsum(self.values[raw] * self.powers[:size], out=sums[1:])
-        firsts, scale, opened = np.searchsorted(starts, offsets), self.inverse[starts], sums[starts]
+        scale, opened = self.inverse[starts], sums[starts]
         words = mix((sums[ends] - opened) * scale)
         if not heads:
-            return words, firsts
+            return words
         short = [np.where(starts + n < ends, mix((sums[np.minimum(starts + n, ends)] - opened) * scale + np.uint64(n)), words) for n in heads]
-        return np.stack([words, *short], axis=1), firsts
+        return np.stack([words, *short], axis=1)
+
+    def __call__(self, texts: pa.Array, heads: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all words in order, and for each text the index of its first word (with a closing entry).
+
+        With ``heads``, each word has a row of hashes: its own, and one for its first bytes of each length in
+        ``heads`` (its own again if the word is no longer than that).
+        """
+        raw, offsets, starts, ends = self.spans(texts)
+        return self.hashes(raw, starts, ends, heads), np.searchsorted(starts, offsets)
 
 
 class Lookup:
