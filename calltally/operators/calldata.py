@@ -311,6 +311,20 @@ def forwarded_addresses(tx: DataFrame, keep: list[str] | None = None) -> DataFra
     return inner_calls(tx, REJECT, keep).select(*keep, "call_index", "to")
 
 
+def called_addresses(tx: DataFrame, is_batch: str = "is_batch", destination: str = "destination") -> DataFrame:
+    """Replace ``input`` by ``called``, the addresses that each execution calls, in order and with repeats.
+
+    A batch calls those it forwards to, none if it does not decode; any other execution its destination, unless that is zero.
+    """
+    batches = tx.withColumn("input", F.when(F.col(is_batch), F.col("input")))
+    walked = walk(unwrap(batches))
+    decodes = (F.col("status") == "ok") & ~F.col("_last_short")
+    forwarded = F.when(decodes, F.transform("_offsets", lambda o: at(F.col("packed"), o + 1, 20)))
+    direct = F.when(F.col(destination) != zeros(20), F.array(destination))
+    called = F.coalesce(F.when(F.col(is_batch), forwarded).otherwise(direct), F.array().cast("array<binary>"))
+    return walked.select(*(c for c in tx.columns if c != "input"), called.alias("called"))
+
+
 def format_forwarded(forwarded: DataFrame) -> DataFrame:
     """``tx_hash, call_index, forwarded_to_address`` with lower-case hex addresses."""
     return forwarded.select("tx_hash", "call_index", hex_lower(F.col("to")).alias("forwarded_to_address"))
@@ -431,7 +445,7 @@ def build_batches(calls: DataFrame, router: bytes) -> DataFrame:
 __all__ = [
     "REJECT", "SALVAGE", "COMPLETE", "CALL_COLUMNS",
     "decode_executions", "with_execution_target", "with_batch_payload", "unwrap", "unwrap_batches", "record_offsets",
-    "walk", "explode_calls", "inner_calls", "forwarded_addresses", "format_forwarded", "reject_outcomes",
+    "walk", "explode_calls", "inner_calls", "forwarded_addresses", "called_addresses", "format_forwarded", "reject_outcomes",
     "format_rejects", "encode_execution", "roundtrip_audit", "encode_record_hex", "encode_batch_call",
     "build_batches",
 ]

@@ -68,6 +68,16 @@ def json_object(text: Column) -> Column:
     return F.when(F.size(parsed) == 2, F.try_element_at(parsed, F.lit(1)))
 
 
+def _first_is_object(body: Column) -> Column:
+    """True when the first element of ``result`` is an object.
+
+    Nearly every body shows it by what follows its only ``"result":[``; only others are parsed once more, with their types.
+    """
+    opens = r'"result"\s*:\s*\[\s*'
+    first = F.try_variant_get(F.try_parse_json(body), "$.result[0]", "variant")
+    return F.when(body.rlike(opens + r"\{") & ~body.rlike(opens + '"'), True).otherwise(F.startswith(F.schema_of_variant(first), F.lit("OBJECT")))
+
+
 @lru_cache(maxsize=None)
 def _parse_steps():
     body = F.col("body")
@@ -77,8 +87,7 @@ def _parse_steps():
         ("_results", F.when(F.col("_obj").isNotNull(),
                             F.from_json(body, "struct<result:array<string>>", STRICT)["result"])),
         # Only the first element has to be an object; a text that looks like one is none.
-        ("_one", F.when(body.rlike(r'"result"\s*:\s*\[\s*\{'),
-                        F.from_json(F.try_element_at(F.col("_results"), F.lit(1)), "map<string,string>", STRICT))),
+        ("_one", F.when(_first_is_object(body), F.from_json(F.try_element_at(F.col("_results"), F.lit(1)), "map<string,string>", STRICT))),
     )
     obj, first = F.col("_obj"), F.col("_one")
     has_status = F.coalesce(F.map_contains_key(obj, "status"), F.lit(False))
@@ -227,7 +236,7 @@ def contract_catalog(responses: DataFrame, addresses: DataFrame | None = None) -
     """
     parsed = parse_contract_responses(responses)
     if addresses is None:
-        latest = latest_replies(parsed)
+        latest = seal(latest_replies(parsed))  # both sides of the join read one exchange, so replies are parsed once
         return resolve_catalog(latest, latest)
     keys = F.broadcast(addresses.select(F.col("address").alias("_k")).distinct())
     own = latest_replies(parsed.join(keys, F.col("address") == F.col("_k"), "left_semi"))

@@ -35,7 +35,8 @@ def ts_literal(value: dt.datetime) -> Column:
 
 
 @lru_cache(maxsize=None)
-def _successful() -> Column:
+def is_successful() -> Column:
+    """Whether a row is a successful execution call, as :func:`successful_executions` has it."""
     return (
         (F.col("method") == EXEC_METHOD)
         & (F.col("success") == F.lit(True))
@@ -51,7 +52,7 @@ def successful_executions(tx: DataFrame) -> DataFrame:
     (null fails) and ``input`` must hold at least 36 bytes. The selector is not
     checked. The first two predicates reach the Parquet scan.
     """
-    return tx.filter(_successful())
+    return tx.filter(is_successful())
 
 
 @lru_cache(maxsize=None)

@@ -96,17 +96,17 @@ def daily_destination_activity(spark: SparkSession, data_dir: str) -> DataFrame:
              "unique_safe_wallets")
 
 
-def protocol_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every call to a mapped protocol: ``tx_hash, address, block_date, call_index, protocol``.
+def protocol_calls(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """Every call to a mapped protocol: ``tx_hash, address, block_date``, the columns ``more``, ``call_index, protocol``.
 
     ``call_index`` is the place of a forwarded call in its batch, and null for a direct call. Calls are matched to the
     protocol map, a fixed short list, before copies are dropped, so only calls to protocols are shuffled.
     """
     tx, system = _t(spark, data_dir, "wallet_tx"), _t(spark, data_dir, "system_contracts")
-    sent = X.successful_executions(tx).select("tx_hash", "address", "block_date", X.destination().alias("destination"))
+    keep = ["tx_hash", "address", "block_date", *more]
+    sent = X.successful_executions(tx).select(*keep, X.destination().alias("destination"))
     direct = sent.transform(X.non_zero_destination).transform(lambda d: X.not_to_routers(d, system)).withColumn(
         "call_index", F.lit(None).cast("int"))
-    keep = ["tx_hash", "address", "block_date"]
     forwarded = C.forwarded_addresses(sent_batches_of(tx, system).select(*keep, "input"), keep=keep).withColumnRenamed("to", "destination")
     calls = direct.unionByName(forwarded).join(F.broadcast(_protocol_keys(spark, data_dir)), F.col("destination") == F.col("_pk"))
     return calls.select(*keep, "call_index", "protocol").distinct()
@@ -153,20 +153,17 @@ def new_contracts_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_tx_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions delivered more than once, with copy counts, load times and whether copies differ.
 
-    Repeated hashes are found with a cheap count per hash first; only their rows
-    are then compared column by column.
+    Calldata is compared by its SHA-256, taken in the scan, so only short rows are shuffled.
     """
-    tx = _t(spark, data_dir, "wallet_tx")
-    repeated = tx.groupBy("tx_hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("tx_hash")
-    rows = tx.join(repeated, "tx_hash", "left_semi")
-    body = F.struct(*[c for c in X.TX_COLUMNS if c != "tx_hash"])
+    rows = _t(spark, data_dir, "wallet_tx").withColumn("digest", F.sha2("input", 256))
+    body = F.struct("digest", *[c for c in X.TX_COLUMNS if c not in ("tx_hash", "input")])
     return rows.groupBy("tx_hash").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("loaded_at").alias("distinct_loads"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
         (F.min(body) != F.max(body)).alias("differing"),
-    )
+    ).filter("copies > 1")
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

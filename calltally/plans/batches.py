@@ -16,7 +16,7 @@ from calltally.functions.binary import BATCH_SELECTOR, hex_lower, starts_with
 from calltally.operators import calldata as C
 from calltally.operators import stats as S
 from calltally.operators import transactions as X
-from calltally.plans.rankings import sent_batches_of, split_calls_of
+from calltally.plans.rankings import sent_batches_of
 from calltally.sources import export as E
 from calltally.sources.tables import read_table
 
@@ -237,18 +237,28 @@ def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select(hex_lower(F.col("router")).alias("router"), "outcome", "transactions", "wallets")
 
 
-def combined_counts_of(tx: DataFrame, system: DataFrame, as_of, days: int = 30) -> DataFrame:
-    """Direct plus forwarded calls per address over the trailing window, unsorted.
+def decoded_calls(tx: DataFrame, system: DataFrame, *more: str) -> DataFrame:
+    """:func:`executed_calls` with copies kept, so that nothing is shuffled."""
+    routers = F.broadcast(X.router_addresses(system))
+    sent = X.successful_executions(tx).withColumn("destination", X.destination()).join(
+        routers, F.col("destination") == F.col("router"), "left")
+    rows = sent.select("tx_hash", *more, "destination", F.col("router").isNotNull().alias("is_batch"), "input")
+    return C.called_addresses(rows).drop("destination")
 
-    One scan and one de-duplicating shuffle feed both branches; the direct
-    branch counts non-router destinations, the batch branch decodes router
-    transactions, and both are aggregated by address before the full join.
+
+def executed_calls(tx: DataFrame, system: DataFrame, *more: str) -> DataFrame:
+    """Per successful execution: ``tx_hash``, the columns ``more``, ``is_batch`` and ``called``, the addresses it calls.
+
+    One scan decodes batches and reads destinations, and copies are dropped from the short result.
     """
-    calls = split_calls_of(X.trailing_time(tx, as_of, days), system)
-    direct = S.destination_stats(
-        calls.filter(~F.col("is_router")).transform(X.non_zero_destination).drop("is_router", "input"))
-    fwd = S.forwarded_counts(C.forwarded_addresses(calls.filter("is_router").select("tx_hash", "input")))
-    return S.merge_counts(direct, fwd)
+    return decoded_calls(tx, system, *more).distinct()
+
+
+def combined_counts_of(tx: DataFrame, system: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Direct plus forwarded calls per address over the trailing window, unsorted."""
+    calls = executed_calls(X.trailing_time(tx, as_of, days), system).select(F.explode("called").alias("to")).filter("to IS NOT NULL")
+    return calls.groupBy("to").agg(F.count(F.lit(1)).alias("n")).select(
+        hex_lower(F.col("to")).alias("address"), F.col("n").alias("amount_of_times_interacted_with"))
 
 
 def combined_interactions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
@@ -305,6 +315,30 @@ def parse_tx_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.parse_tx_export(E.read_export(spark, data_dir))
 
 
+def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions that the export lacks, that the chain does not know, or whose fields differ between the two.
+
+    Calldata is compared by the SHA-256 of its hex text, so only short rows are shuffled. White space, upper case or a lost
+    digit in the export's calldata is a difference, as its decoder tells them apart.
+    """
+    tx, system = _inputs(spark, data_dir)
+    fields = ["address", "block_time", "method", "success", "input"]
+    routers = F.broadcast(X.router_addresses(system))
+    sent = tx.join(routers, X.destination() == F.col("router"), "left").withColumn("expected", F.coalesce(
+        X.is_successful() & F.col("router").isNotNull(), F.lit(False)))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    chain = sent.select("tx_hash", "expected", F.struct(
+        hex_lower(F.col("address")).alias("address"), "block_time", "method", "success", digest(hex_lower(F.col("input"))).alias("input")).alias("chain")).distinct()
+    address = F.concat(F.substring("address", 1, 2), F.lower(F.substring("address", 3, 1 << 30)))
+    export = E.read_export(spark, data_dir).select("tx_hash", F.struct(
+        address.alias("address"), "block_time", "method", "success", digest(F.col("input")).alias("input")).alias("export")).distinct()
+    both = chain.join(export, "tx_hash", "full")
+    differing = F.array_compact(F.array(*(F.when(~F.col(f"chain.{f}").eqNullSafe(F.col(f"export.{f}")), F.lit(f)) for f in fields)))
+    finding = (F.when(F.col("chain").isNull(), "unknown").when(F.col("export").isNull(), F.when(F.col("expected"), "missing"))
+               .when(F.size(differing) > 0, "different"))
+    return both.select("tx_hash", finding.alias("finding"), F.when(finding == "different", differing).alias("fields")).filter("finding IS NOT NULL")
+
+
 # ---- Nested batches ----------------------------------------------------------------------------------------
 
 def _nested_batches(calls: DataFrame, system: DataFrame) -> DataFrame:

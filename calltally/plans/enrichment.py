@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from calltally import DEFAULT_AS_OF
+from calltally.operators import calldata as C
 from calltally.operators import enrich as N
 from calltally.operators import explorer as EX
 from calltally.operators import labels as L
 from calltally.operators import stats as S
+from calltally.operators import transactions as X
 from calltally.plans.batches import combined_counts_of
-from calltally.plans.rankings import all_time_stats_of, recent_batches_of
-from calltally.operators import calldata as C
+from calltally.plans.rankings import all_time_stats_of, sent_batches_of
 from calltally.sources.tables import read_table
 
 CAP = 100
@@ -215,11 +216,12 @@ def protocol_leaderboard(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 def stage_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """Counts a run reports: inner addresses decoded, batches skipped, token rows removed, rows kept."""
     tx, system = _t(spark, data_dir, "wallet_tx"), _t(spark, data_dir, "system_contracts")
-    batches = recent_batches_of(tx, system, as_of, days).select("tx_hash", "input")
+    batches = sent_batches_of(X.trailing_time(tx, as_of, days), system).select("tx_hash", "input")
     symbols = pin(symbol_report(spark, data_dir, as_of, days))
     parts = [
-        C.forwarded_addresses(batches).select(F.lit("decoded_addresses").alias("k")),
-        C.reject_outcomes(batches).select(F.lit("skipped_transactions").alias("k")),
+        # Copies are dropped after decoding, so no calldata is shuffled.
+        C.forwarded_addresses(batches).distinct().select(F.lit("decoded_addresses").alias("k")),
+        C.reject_outcomes(batches).distinct().select(F.lit("skipped_transactions").alias("k")),
         symbols.filter(F.col("contract_type") == EX.ERC20_TOKEN).select(F.lit("token_rows_removed").alias("k")),
         symbols.transform(N.drop_tokens).select(F.lit("kept_rows").alias("k")),
     ]

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from calltally import DEFAULT_AS_OF
 from calltally.operators import stats as S
 from calltally.operators import transactions as X
-from calltally.operators.staging import seal
 from calltally.sources.tables import read_table
 
 # Reference SQL (DuckDB, over views named as the tables) for the simpler rankings.
@@ -140,27 +139,6 @@ def recent_direct_stats_of(tx: DataFrame, system: DataFrame, as_of, days: int =
     return direct_stats_of(X.trailing_time(tx, as_of, days), system)
 
 
-def split_calls_of(tx: DataFrame, system: DataFrame) -> DataFrame:
-    """One row per successful execution, ready to feed both the direct and the batch branch.
-
-    Columns: ``tx_hash, safe_wallet, block_date, destination, is_router`` and
-    ``input``, kept only for router transactions, so the single shuffle that
-    drops copies carries calldata only where a batch must be decoded. The
-    result is sealed: both branches read the same exchange instead of each
-    scanning and shuffling the table.
-    """
-    routers = F.broadcast(X.router_addresses(system))
-    calls = (
-        X.successful_executions(tx)
-        .select("tx_hash", F.col("address").alias("safe_wallet"), "block_date", X.destination().alias("destination"),
-                "input")
-        .join(routers, F.col("destination") == F.col("router"), "left")
-        .select("tx_hash", "safe_wallet", "block_date", "destination", F.col("router").isNotNull().alias("is_router"),
-                F.when(F.col("router").isNotNull(), F.col("input")).alias("input"))
-    )
-    return seal(calls.distinct())
-
-
 def sent_batches_of(tx: DataFrame, system: DataFrame) -> DataFrame:
     """Successful executions sent to a batch router, copies included, so that nothing is shuffled.
 

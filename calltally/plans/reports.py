@@ -15,6 +15,7 @@ from calltally import DEFAULT_AS_OF
 from calltally.operators import calldata as C
 from calltally.operators import enrich as N
 from calltally.operators import stats as S
+from calltally.operators import transactions as T
 from calltally.plans import batches as B
 from calltally.plans import enrichment as E
 from calltally.plans import rankings as R
@@ -52,14 +53,14 @@ def write_batch_decoding(spark: SparkSession, data_dir: str, out_dir: str, as_of
     of the combined report cover the same window.
     """
     tx, system = read_table(spark, data_dir, "wallet_tx"), read_table(spark, data_dir, "system_contracts")
-    batches = R.recent_batches_of(tx, system, as_of, days).select("tx_hash", "input")
+    batches = R.sent_batches_of(T.trailing_time(tx, as_of, days), system).select("tx_hash", "input")
     paths = {
         "forwarded_addresses": f"{out_dir}/forwarded_addresses",
         "decode_rejects": f"{out_dir}/decode_rejects",
         "combined_interactions": f"{out_dir}/combined_interactions",
     }
-    write_table(C.forwarded_addresses(batches).transform(C.format_forwarded), paths["forwarded_addresses"])
-    write_table(C.reject_outcomes(batches).transform(C.format_rejects), paths["decode_rejects"])
+    write_table(C.forwarded_addresses(batches).distinct().transform(C.format_forwarded), paths["forwarded_addresses"])
+    write_table(C.reject_outcomes(batches).distinct().transform(C.format_rejects), paths["decode_rejects"])
     write_report_csv(B.combined_interactions(spark, data_dir, as_of, days), paths["combined_interactions"],
                      single_file=False)
     return list(paths.values())

@@ -21,11 +21,6 @@ def read_export(spark: SparkSession, data_dir: str, name: str = "batch_export")
     return spark.read.schema(SCHEMAS["batch_export"]).parquet(table_path(data_dir, name))
 
 
-def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a headed CSV copy of the export with the same declared schema."""
-    return spark.read.schema(SCHEMAS["batch_export"]).option("header", True).csv(path)
-
-
 def strip_ws(text: Column) -> Column:
     """Remove leading and trailing ASCII white space."""
     return F.regexp_replace(text, f"^{_WS}+|{_WS}+\\z", "")

@@ -95,3 +95,10 @@ def test_catalog_rules_and_latest_reply(spark):
         [("0xp1",), ("0xp3",)], "address string"))
     assert {r["address"]: (r["label"], r["contract_type"]) for r in bounded.collect()} == {
         "0xp1": cat["0xp1"], "0xp3": cat["0xp3"]}
+
+
+def test_a_text_that_looks_like_an_object_is_no_result(spark):
+    deeper = '{"status":"1","result":["{\\"ABI\\":\\"x\\"}"],"more":{"result":[{"ABI":"y"}]}}'
+    mixed = '{"status":"1","result":[{"ContractName":"A"},"text"],"more":{"result":["z"]}}'
+    rows = EX.parse_contract_responses(frame(spark, [("0x1", 0, True, deeper), ("0x2", 0, True, mixed)])).collect()
+    assert {r.address: (r.fetch_status, r.contract_name) for r in rows} == {"0x1": ("parse_error", None), "0x2": ("ok", "A")}
