@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from calltally.session import new_run_dir
 
 #: Bytes of text that a task handles at once; a longer text is handled alone.
 CHUNK_BYTES = 3_000_000
+#: Rows of text that go to a Python worker at once while a table is stored.
+BATCH_ROWS = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+OTHERS = "other_columns"
+#: Bitmaps of hashes have two to this power bits, in pages of this many.
+FILTER_BITS = 27
+PAGE_BITS = 32768
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 
@@ -25,10 +33,41 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back, so that no later step computes it again."""
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` once to the shared checkpoint folder and read it back, so that no later step computes it again.
+
+    Texts go to Python workers in batches of few rows meanwhile, as both sides hold a batch in memory.
+    """
+    spark = df.sparkSession
+    path, rows = new_run_dir(spark, name), spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_SETTING, rows)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def fold(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with the columns ``used`` and all others in one column, so that no other name meets one that an operator adds."""
+    others = [docs[f"`{c}`"].alias(c) for c in docs.columns if c not in used]
+    return docs.select(*(c for c in docs.columns if c in used), *([F.struct(*others).alias(OTHERS)] if others else []))
+
+
+def unfold(folded: DataFrame, docs: DataFrame, *new: str) -> DataFrame:
+    """The rows of ``folded`` with the columns that ``docs`` had before :func:`fold`, and the columns ``new``."""
+    others = folded.schema[OTHERS].dataType.names if OTHERS in folded.columns else []
+    return folded.select(*(F.col(OTHERS).getField(c).alias(c) if c in others else F.col(c) for c in docs.columns), *new)
+
+
+def add_columns(docs: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], new: str, *used: str) -> DataFrame:
+    """``docs`` with the fields ``new``, which ``run`` adds to its batches, in place of any columns of these names.
+
+    ``run`` sees the columns ``used`` by their names.
+    """
+    fields = StructType.fromDDL(new)
+    kept = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c not in fields.names))
+    folded = fold(kept, *used)
+    return unfold(folded.mapInArrow(run, StructType([*folded.schema.fields, *fields.fields])), kept, *fields.names)
 
 
 def remainder(column: str, divisor: int):
@@ -36,6 +75,20 @@ def remainder(column: str, divisor: int):
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % divisor
 
 
+def marked_bits(hashes: DataFrame) -> DataFrame:
+    """A bitmap of the top bits of the column ``hash``, as pages of a fixed size: page, bits. All pages together are 16 MB."""
+    bit = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
+    return hashes.groupBy(F.floor(bit / PAGE_BITS).alias("page")).agg(F.bitmap_construct_agg(bit % PAGE_BITS).alias("bits"))
+
+
+def only_marked(df: DataFrame, key: Column, marked: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose 64-bit hash ``key`` may be among those of ``marked``; a few others stay too."""
+    bit = F.shiftrightunsigned(key, 64 - FILTER_BITS)
+    byte = F.conv(F.hex(F.substring("bits", (bit % PAGE_BITS / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    rows = df.withColumns({"page": F.floor(bit / PAGE_BITS), "at": (bit % 8).cast("int")}).join(F.broadcast(marked), "page")
+    return rows.filter(F.getbit(byte, "at") == 1).select(*df.columns)
+
+
 def batches_of(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of at most ``limit`` bytes of text, or one row where a text alone is longer."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0))
@@ -75,7 +128,7 @@ class WordHasher:
         values = mix(np.arange(1, 257, dtype=np.uint64) * _GOLDEN)
         values[65:91] = values[97:123]
         self.values = values
-        self._extend(CHUNK_BYTES)
+        self._extend(1 << 20)
 
     def _extend(self, size: int) -> None:
         base = 0x2545F4914F6CDD1D

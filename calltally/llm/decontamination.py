@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calltally.llm.common import Lookup, WordHasher, batches_of, byte_class, mix, table
+from calltally.llm.common import Lookup, WordHasher, add_columns, batches_of, byte_class, fold, mix, table, unfold
 
 WINDOW = 10
 SLICE_BYTES = 16_000_000
@@ -110,8 +110,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, sli
     (code points from the first to the last word of each run of hits) and items (ids with an occurring window).
 
     ``benchmark`` has item_id and text. Null texts have no words; an item without words has no window; an item without
-    an id marks words but is not listed. Repeated rows change nothing on the benchmark side and stay in ``docs``.
+    an id marks words but is not listed. Repeated rows change nothing on the benchmark side and stay in ``docs``. Columns of
+    ``docs`` with the names of new ones are replaced.
     """
+    docs = docs.drop("n_words", "hits", "spans", "items")
     spark = docs.sparkSession
     named = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").filter("text is not null").distinct()
     amount = named.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
@@ -120,8 +122,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, sli
     def scan(source: DataFrame, k: int) -> DataFrame:
         part = named.filter(F.pmod(F.xxhash64("item", "text"), F.lit(slices)) == k)
         windows = spark.sparkContext.broadcast(_windows([tuple(r) for r in part.toLocalIterator()], size))
-        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema)
-        return source.mapInArrow(lambda b: _scan(b, windows), f"{fields}, {FOUND}")
+        return add_columns(source, lambda b: _scan(b, windows), FOUND, "text")
 
     if slices == 1:
         return scan(docs, 0)
@@ -136,16 +137,16 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, sli
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
-    """The rows of ``docs`` that hold no window of the benchmark."""
-    return find_passages(docs, benchmark, size).filter(F.size("hits") == 0).select(*docs.columns)
+    """The rows of ``docs`` that hold no window of the benchmark, with all their columns, whatever their names."""
+    return unfold(find_passages(fold(docs, "text"), benchmark, size).filter(F.size("hits") == 0), docs)
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """All rows of ``docs``, with each run of words that a benchmark window covers cut out of the text."""
     pieces = F.expr("""concat(transform(spans, (s, i) -> substring(text, if(i = 0, 0, spans[i - 1].end) + 1,
         s.start - if(i = 0, 0, spans[i - 1].end))), array(substring(text, spans[size(spans) - 1].end + 1)))""")
-    found = find_passages(docs, benchmark, size, slice_bytes)
-    return found.withColumn("text", F.when(F.size("spans") > 0, F.array_join(pieces, "")).otherwise(F.col("text"))).select(*docs.columns)
+    found = find_passages(fold(docs, "text"), benchmark, size, slice_bytes)
+    return unfold(found.withColumn("text", F.when(F.size("spans") > 0, F.array_join(pieces, "")).otherwise(F.col("text"))), docs)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from calltally.llm.common import stored, table
+from calltally.llm.common import OTHERS, stored, table
 
 SHARDS = 16
 #: A row's place along a dimension, and the row's own place among equal ones, take so many bits each.
@@ -74,9 +74,14 @@ def split_by_bytes(items: DataFrame, size: Column, dimensions: dict[str, Column]
 
     ``size`` is a row's weight in bytes; ``dimensions`` are numeric measures of its metadata, null counting as 0.
     Rows that are equal in a dimension, repeated rows among them, may go to either side of a cut, so one value that
-    most rows share still splits evenly. An empty table gives an empty result.
+    most rows share still splits evenly. An empty table gives an empty result. Columns ``shard`` and ``slot`` of ``items`` are
+    replaced; all others stay, whatever their names.
     """
-    numbered = items.withColumns({"_size": size, "_row": F.monotonically_increasing_id()})
+    kept = items.drop("shard", "slot").columns
+    measures = {name: f"measure_{i}" for i, name in enumerate(dimensions)}
+    numbered = items.select(F.struct(*(items[f"`{c}`"].alias(c) for c in kept)).alias(OTHERS), size.alias("_size"), F.monotonically_increasing_id().alias("_row"),
+                            *(dimensions[name].alias(column) for name, column in measures.items()))
+    dimensions = {name: F.col(column) for name, column in measures.items()}
     table_ = stored(
         _places(stored(numbered, "shard_items"), dimensions)
         .withColumn("_tie", F.pmod(F.xxhash64("_row"), F.lit(1 << PLACE_BITS)))
@@ -103,7 +108,7 @@ def split_by_bytes(items: DataFrame, size: Column, dimensions: dict[str, Column]
     offsets = parts.groupBy("_part", "_piece").agg(F.count("*").alias("_n")).select("_part", "_piece", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     return (parts.withColumn("_place", F.row_number().over(Window.partitionBy("_part", "_piece").orderBy("_row")) - 1)
             .join(offsets, ["_part", "_piece"])
-            .select(*items.columns, F.col("_part").cast("int").alias("shard"), (F.col("_before") + F.col("_place")).alias("slot")))
+            .select(f"{OTHERS}.*", F.col("_part").cast("int").alias("shard"), (F.col("_before") + F.col("_place")).alias("slot")))
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:

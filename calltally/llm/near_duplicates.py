@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from calltally.llm.common import WHITE_SPACE, WordHasher, batches_of, byte_class, mix, stored, table
+from calltally.llm.common import WHITE_SPACE, WordHasher, batches_of, byte_class, fold, mix, stored, table, unfold
 
 SHINGLE = 5
 SIMILARITY = 80
@@ -29,6 +29,9 @@ SIMILARITY = 80
 BANDS = 32
 BAND_ROWS = 5
 
+#: Bytes of text that a task sketches at once; it needs about 45 times as many.
+CHUNK_BYTES = 1_000_000
+
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -74,7 +77,7 @@ def sketches(sets: list[np.ndarray], bins: int) -> np.ndarray:
 def _sign(batches: Iterator[pa.RecordBatch], size: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher(byte_class(WHITE_SPACE))
     for batch in batches:
-        for start, stop in batches_of(batch.column("text")):
+        for start, stop in batches_of(batch.column("text"), CHUNK_BYTES):
             part = batch.slice(start, stop - start)
             sets = _shingles(hasher, part.column("text"), size)
             some = [i for i, s in enumerate(sets) if len(s)]
@@ -94,7 +97,7 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int, bands: int, rows: int) -
 def _expand(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher(byte_class(WHITE_SPACE))
     for batch in batches:
-        for start, stop in batches_of(batch.column("text")):
+        for start, stop in batches_of(batch.column("text"), CHUNK_BYTES):
             part = batch.slice(start, stop - start)
             sets = [s.astype(np.int64) for s in _shingles(hasher, part.column("text"), size)]
             yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
@@ -237,16 +240,17 @@ def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE, similarity: int =
     """The rows of ``docs`` without near duplicates: of each group the row with the smallest doc_id stays.
 
     Rows without an id come after all others, so one of them stays if its group has no id. Rows without words all stay.
+    All columns stay, whatever their names.
     """
     grouped = stored(_grouped(docs, size, similarity), "groups")
     first = grouped.filter("n_shingles > 0").groupBy("group").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "n_shingles")).alias("one"))
     kept = first.select("one.doc_id", "one.text_key", F.col("one.n_shingles").alias("_n")).union(
         grouped.filter("n_shingles = 0").select("doc_id", "text_key", F.col("n_shingles").alias("_n")).distinct())
-    keyed = docs.withColumns({"_id": F.col("doc_id").cast("long"), "_text": F.xxhash64("text")})
+    keyed = fold(docs, "doc_id", "text").withColumns({"_id": F.col("doc_id").cast("long"), "_text": F.xxhash64("text")})
     found = keyed.join(kept, keyed["_id"].eqNullSafe(kept["doc_id"]) & (keyed["_text"] == kept["text_key"])).select(*(keyed[c] for c in keyed.columns), "_n")
     place = F.row_number().over(Window.partitionBy("_id", "_text").orderBy("_id"))
-    return found.withColumn("_place", place).filter("_place = 1 OR _n = 0").select(*docs.columns)
+    return unfold(found.withColumn("_place", place).filter("_place = 1 OR _n = 0"), docs)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from calltally.llm.common import WordHasher, batches_of, byte_class, mix, stored, table
+from calltally.llm.common import FILTER_BITS, PAGE_BITS, WordHasher, batches_of, byte_class, marked_bits, mix, stored, table
 
 #: Phrases end at these characters and at line breaks; words end also at spaces and tabs.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -31,8 +31,6 @@ CHUNK_BYTES = 1_000_000
 GROUP_SUFFIXES = 500_000
 #: First words are dealt into this many buckets, which groups are put together from.
 PREFIX_BUCKETS = 1 << 16
-#: The bitmap of frequent words and pairs has two to this power bits, 16 MB.
-FILTER_BITS = 27
 #: Each language's phrases are ranked in this many parts first.
 RANK_PARTS = 32
 
@@ -67,7 +65,7 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashes of words and of pairs in one piece, with their counts in a chunk."""
     for _, chunk in _chunks(batches):
         grams, n = np.unique(np.concatenate([chunk.words, chunk.pairs[chunk.joined]]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(n)], names=["gram", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(n)], names=["hash", "n"])
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
@@ -126,11 +124,9 @@ def _subtrees(suffixes: pa.Table, size: int) -> pa.Table:
 
 def _frequent(docs: DataFrame, least: int) -> np.ndarray:
     """A bitmap, of a fixed size, of the words and pairs that occur ``least`` times or more, by the top bits of their hashes."""
-    bit = F.shiftrightunsigned("gram", 64 - FILTER_BITS)
-    marked = (docs.mapInArrow(_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-              .groupBy(F.floor(bit / 32768).alias("page")).agg(F.bitmap_construct_agg(bit % 32768).alias("bits")))
-    pages = np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8)
-    for page, bits in marked.collect():
+    counted = docs.mapInArrow(_grams, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    pages = np.zeros(((1 << FILTER_BITS) // PAGE_BITS, PAGE_BITS // 8), np.uint8)
+    for page, bits in marked_bits(counted.filter(F.col("n") >= least)).collect():
         pages[page] = np.frombuffer(bits, np.uint8)
     return pages.ravel()
 

@@ -15,12 +15,11 @@ import os
 import re
 from collections.abc import Iterator
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from calltally.llm.common import batches_of, table
+from calltally.llm.common import add_columns, batches_of, table
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
@@ -38,6 +37,8 @@ class Pieces:
     """
 
     def __init__(self, pieces: list[tuple[str | None, float]], byte_ids: list[int]):
+        import ahocorasick  # only this operator needs it
+
         self.automaton = ahocorasick.Automaton()
         self.bytes: list[bytes] = [b""] * len(pieces)
         for i, (piece, score) in enumerate(pieces):
@@ -125,14 +126,11 @@ def model_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
 
 
-def _fields(docs: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-
-
 def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Add ``pieces``, the ids of the column ``text``, to ``docs``; null stays null and an empty text has no ids.
 
-    ``path`` is a vocabulary file that every worker can read; it defaults to one in the folder TOKENIZER_DIR.
+    ``path`` is a vocabulary file that every worker can read; it defaults to one in the folder TOKENIZER_DIR. A column
+    ``pieces`` that ``docs`` has is replaced.
     """
     path = path or model_path()
 
@@ -144,11 +142,11 @@ def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
                 ids = [None if t is None else pieces.encode(t) for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.list_(pa.int32()))], names=[*part.schema.names, "pieces"])
 
-    return docs.mapInArrow(run, f"{_fields(docs)}, pieces array<int>")
+    return add_columns(docs, run, "pieces array<int>", "text")
 
 
 def decode_pieces(encoded: DataFrame, path: str | None = None) -> DataFrame:
-    """Add ``decoded``, the text of the column ``pieces``, to ``encoded``; null stays null."""
+    """Add ``decoded``, the text of the column ``pieces``, to ``encoded``, in place of any such column; null stays null."""
     path = path or model_path()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +156,7 @@ def decode_pieces(encoded: DataFrame, path: str | None = None) -> DataFrame:
             texts = pa.array([None if not x.is_valid else pieces.decode(x.values.to_numpy()) for x in lists], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
 
-    return encoded.mapInArrow(run, f"{_fields(encoded)}, decoded string")
+    return add_columns(encoded, run, "decoded string", "pieces")
 
 
 def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:

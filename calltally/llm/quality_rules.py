@@ -74,7 +74,10 @@ def failed_rules(rules: list[tuple[str, str, float | None, float | None]]) -> Co
 
 
 def judge_quality(docs: DataFrame, rules: list[tuple[str, str, float | None, float | None]] = RULES) -> DataFrame:
-    """Add the measures, ``failed`` (names of broken rules) and ``kept`` to ``docs``; repeated rows are judged alike."""
+    """Add the measures, ``failed`` (names of broken rules) and ``kept`` to ``docs``; repeated rows are judged alike.
+
+    Columns of ``docs`` with these names are replaced.
+    """
     return text_measures(docs).withColumn("failed", failed_rules(rules)).withColumn("kept", F.size("failed") == 0)
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calltally.llm.common import stored, table
+from calltally.llm.common import add_columns, fold, stored, table, unfold
 
 #: In the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -114,11 +114,13 @@ def _scan(batches: Iterator[pa.RecordBatch], types: list[pa.DataType]) -> Iterat
 
 
 def test_tokens(docs: DataFrame) -> DataFrame:
-    """Add to ``docs`` the spans found by form (base) and all other tokens with the step of their p-value (tokens)."""
+    """Add to ``docs`` the spans found by form (base) and all other tokens with the step of their p-value (tokens).
+
+    Columns of ``docs`` with these names are replaced.
+    """
     number = pa.int32()
     types = [pa.list_(pa.struct([(n, number) for n in names])) for names in (("start", "kind", "end"), ("start", "end", "length_class", "step"))]
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(lambda b: _scan(b, types), f"{fields}, {FOUND}")
+    return add_columns(docs, lambda b: _scan(b, types), FOUND, "text")
 
 
 def dismissal_levels(tested: DataFrame, rate: float = RATE) -> dict[int, int]:
@@ -151,10 +153,11 @@ def _listed(spans: Column) -> Column:
 def redact_secrets(docs: DataFrame, mark: str = "[secret]", rate: float = RATE) -> DataFrame:
     """All rows of ``docs``, with every secret in the text replaced by ``mark``; overlapping spans are one secret.
 
-    Null and empty texts stay as they are, and a column n_chars follows the new text. Repeated rows are treated alike.
+    Null and empty texts stay as they are, and a column n_chars follows the new text. Repeated rows are treated alike. All other
+    columns stay, whatever their names.
     """
     levels = dismissal_levels(test_tokens(docs.select("text")), rate)
-    found = test_tokens(docs).withColumn("_spans", _all_spans(levels))
+    found = test_tokens(fold(docs, "text", "n_chars")).withColumn("_spans", _all_spans(levels))
     # Walk the spans by start; ``at`` is the end of what has been copied or replaced.
     text = F.expr(f"""aggregate(_spans, struct('' AS said, 0 AS at), (a, s) -> struct(
         if(s.start >= a.at, concat(a.said, substring(text, a.at + 1, s.start - a.at), '{mark}'), a.said) AS said,
@@ -162,7 +165,7 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]", rate: float = RATE)
     out = found.withColumn("text", F.when(F.size("_spans") > 0, text).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.size("_spans") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return out.select(*docs.columns)
+    return unfold(out, docs)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calltally.llm.common import Lookup, WordHasher, batches_of, byte_class, remainder, stored, table
+from calltally.llm.common import Lookup, WordHasher, add_columns, batches_of, byte_class, fold, marked_bits, only_marked, remainder, stored, table, unfold
 from calltally.llm.decontamination import SEPARATORS
 
 #: Abusive words by theme.
@@ -38,8 +38,6 @@ MINED = 9
 HEADS = (4, 5, 6, 7)
 #: Most rows that the fit of the classifier reads; the word lists are counted over all labelled rows.
 SAMPLE_ROWS = 20_000
-#: Most words and beginnings that the mined lists, and the classifier, hold.
-TERMS = 20_000
 THRESHOLD = 0.7
 
 
@@ -59,11 +57,11 @@ def _sampled(rows: DataFrame, limit: int) -> DataFrame:
     return rows if n <= limit else rows.filter(F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(1_000_000)) < int(1e6 * limit / n))
 
 
-def telling_terms(rows: DataFrame, least: float = 20.0, times: float = 10.0, terms: int = TERMS) -> list[tuple[int, float]]:
+def telling_terms(rows: DataFrame, least: float = 20.0, times: float = 10.0) -> list[tuple[int, float]]:
     """The terms of ``rows`` (text, y) that are ``times`` more frequent in toxic texts or more, most telling first.
 
     Each comes with the logarithm of that ratio. Chance finds stay out: a term's log-likelihood ratio against being
-    spread evenly must reach ``least``.
+    spread evenly must reach ``least``, so a term needs several toxic texts of its own to be told of at all.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, found, firsts in _parts(batches):
@@ -87,7 +85,7 @@ def telling_terms(rows: DataFrame, least: float = 20.0, times: float = 10.0, ter
     counted = rows.select("text", "y").mapInArrow(run, "term long, toxic double, n double").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     odds = F.log((F.col("toxic") + 0.5) / (whole * share + 1)) - F.log((F.col("n") - F.col("toxic") + 0.5) / (whole * (1 - share) + 1))
     found = counted.withColumns({"ratio": ratio, "odds": odds}).filter((F.col("ratio") >= least) & (F.col("odds") >= math.log(times)))
-    return [(r[0], r[1]) for r in found.orderBy(F.desc("ratio"), "term").select("term", "odds").limit(terms).collect()]
+    return [(r[0], r[1]) for r in found.orderBy(F.desc("ratio"), "term").select("term", "odds").collect()]
 
 
 def cast_votes(docs: DataFrame, lexicons: list[np.ndarray]) -> DataFrame:
@@ -112,8 +110,7 @@ def cast_votes(docs: DataFrame, lexicons: list[np.ndarray]) -> DataFrame:
                         votes[row] |= 1 << (base + i)
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(votes)], names=[*part.schema.names, "votes"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{fields}, votes long")
+    return add_columns(docs, run, "votes long", "text")
 
 
 def label_model(patterns: np.ndarray, counts: np.ndarray, known: np.ndarray, voters: int, rounds: int = 50) -> np.ndarray:
@@ -190,7 +187,9 @@ def fit_classifier(rows: DataFrame, terms: np.ndarray, scale: np.ndarray, penalt
 def _fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
     """Learn from ``docs`` (doc_id, text): sorted terms, their weights, and the intercept."""
     known = labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("double").alias("y"))
-    mined = telling_terms(docs.join(known, "doc_id"))
+    # Most texts have no label; nearly all of them are left out before the join moves any text.
+    labelled = only_marked(docs, F.xxhash64("doc_id"), marked_bits(known.select(F.xxhash64("doc_id").alias("hash"))))
+    mined = telling_terms(labelled.join(known, "doc_id"))
     terms = np.array([t for t, _ in mined], dtype=np.int64).astype(np.uint64)
     lexicons = [terms[i::MINED] for i in range(MINED)]
     votes = stored(cast_votes(docs.select("doc_id", "text"), lexicons).select("doc_id", "votes").join(known, "doc_id", "left"), "votes")
@@ -213,7 +212,7 @@ def score_toxicity(docs: DataFrame, train: DataFrame, labels: DataFrame) -> Data
 
     The model learns from ``train`` (doc_id, text) and the given ``labels`` (doc_id, toxic); of repeated labels the
     highest counts, null ones are left out. Null and empty texts get the score of a text without known words. Without
-    any labels only the written word lists and patterns vote.
+    any labels only the written word lists and patterns vote. A column ``score`` that ``docs`` has is replaced.
     """
     terms, weights, bias = _fit(train.select("doc_id", "text"), labels.select("doc_id", "toxic"))
     model = docs.sparkSession.sparkContext.broadcast((terms[weights != 0], weights[weights != 0], bias))
@@ -224,13 +223,12 @@ def score_toxicity(docs: DataFrame, train: DataFrame, labels: DataFrame) -> Data
             total = bias + np.bincount(row, weights[term], len(part))
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(1 / (1 + np.exp(-np.clip(total, -50, 50))))], names=[*part.schema.names, "score"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{fields}, score double")
+    return add_columns(docs, run, "score double", "text")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` whose toxicity score stays below ``threshold``."""
-    return score_toxicity(docs, docs, labels).filter(F.col("score") < threshold).select(*docs.columns)
+    """The rows of ``docs`` whose toxicity score stays below ``threshold``, with all their columns, whatever their names."""
+    return unfold(score_toxicity(fold(docs, "text"), docs, labels).filter(F.col("score") < threshold), docs)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
