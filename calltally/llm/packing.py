@@ -13,6 +13,8 @@ pieces of each length and looks their places up.
 from __future__ import annotations
 
 import os
+import unicodedata
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -29,45 +31,67 @@ WINDOW = 2048
 END = 1
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a Python worker remembers, and the bytes of text it takes at once.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 CHUNK_BYTES = 1_000_000
+#: Marks that may follow a word; several are one token of their own.
+MARKS = ".,;:!?"
 
 
-class _Encoder:
-    """Token ids of texts, as little-endian 32-bit numbers.
+#: How the vocabulary writes each byte: visible characters stand for themselves, the other bytes for those from 256 on.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTES = dict(zip([b for b in range(256) if b not in _VISIBLE], range(256, 512), strict=False))
 
-    The vocabulary drops white space and never joins words across it, so each distinct word is encoded only once.
+
+class _Ids(dict):
+    """Token ids of words, as little-endian 32-bit numbers, looked up once each.
+
+    Words of letters alone, with or without a mark like a comma behind them, go straight to the vocabulary's merges, which
+    takes a fraction of the time; all others are encoded in full.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker a core
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model.tokenize
+
+    def __missing__(self, word: str) -> bytes:
+        body = word.rstrip(MARKS)
+        letters = body.lower()
+        if not letters.isalpha() or "Σ" in body or not unicodedata.is_normalized("NFC", body):
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif body != word:
+            ids = self[body] + self._merged(word[len(body) :])
+        else:
+            ids = self._merged(letters.encode().decode("latin-1").translate(_BYTES))
+        self[word] = ids
+        return ids
+
+    def _merged(self, text: str) -> bytes:
+        return array("I", [token.id for token in self.merges(text)]).tobytes()
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").replace("\t", " ").split(" ") for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        fresh = list({word for words in split for word in words} - self.known.keys())
-        for word, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+    def encode(self, text: str) -> bytes:
+        """The ids of a text. The vocabulary drops white space and never joins words across it."""
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").replace("\t", " ").split(" ")))
 
 
-_encoders: dict[str, _Encoder] = {}
+_loaded: dict[str, _Ids] = {}
 
 
 def _cut(batches: Iterator[pa.RecordBatch], path: str, window: int, end: int) -> Iterator[pa.RecordBatch]:
-    if path not in _encoders:
-        _encoders[path] = _Encoder(path)
+    if path not in _loaded:
+        _loaded[path] = _Ids(path)
+    known = _loaded[path]
     closing, task, places = np.array([end], "<u4").tobytes(), TaskContext.get().partitionId(), np.zeros(window + 1, np.int64)
     for batch in batches:
         for first, stop in batches_of(batch.column("text"), CHUNK_BYTES):
             rows = batch.slice(first, stop - first)
+            if len(known) > REMEMBERED_WORDS:
+                known.clear()
             out = []
-            for doc_id, ids in zip(rows.column("doc_id").to_pylist(), _encoders[path]([t or "" for t in rows.column("text").to_pylist()]), strict=True):
-                ids += closing
+            for doc_id, text in zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist(), strict=True):
+                ids = known.encode(text or "") + closing
                 total = len(ids) // 4
                 for start in range(0, total, window):
                     length = min(window, total - start)
