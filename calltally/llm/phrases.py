@@ -6,8 +6,8 @@ frequent. Suffixes are dealt into groups by their first word, as many words to a
 with too many suffixes for one group are told apart by the words that follow. Each group builds its own subtrees by
 sorting its suffixes, and reads every phrase's count from the totals of the leaves under it.
 
-Where no longer phrase can be frequent is learnt first, from the counts of all words and word pairs by hash. The frequent
-ones are marked in a bitmap of fixed size. Two hashes that share a bit only let a few rare suffixes through, which the exact
+Where no longer phrase can be frequent is learnt first, from counts by hash: of all words and pairs, then of longer phrases
+whose parts are frequent. The frequent ones are marked in a bitmap of fixed size. Two hashes that share a bit only let a few rare suffixes through, which the exact
 counts then leave out.
 """
 
@@ -47,11 +47,24 @@ class _Chunk:
         self.text = np.searchsorted(offsets, self.starts, side="right") - 1
         self.lang = np.asarray(rows.column("salt")).astype(np.uint64)[self.text]
         self.words = mix(hasher.hashes(self.raw, self.starts, self.ends) ^ self.lang)
-        self.pairs = mix(self.words[:-1] * _STEP + self.words[1:])
         broken = np.cumsum(np.isin(self.raw, np.frombuffer(BREAKS, np.uint8)))[self.starts]
         #: Whether each word and the next stand in one piece of one text.
         self.joined = (broken[1:] == broken[:-1]) & (self.text[1:] == self.text[:-1])
 
+    def longer(self, size: int) -> np.ndarray:
+        """The hash of the ``size`` words from each word on."""
+        out = self.words
+        for k in range(1, size):
+            out = mix(out[:-1] * _STEP + self.words[k:])
+        return out
+
+    def runs(self, size: int) -> np.ndarray:
+        """Whether the ``size`` words from each word on stand in one piece."""
+        out = np.ones(len(self.words), bool)
+        for k in range(1, size):
+            out = out[:-1] & self.joined[k - 1 :]
+        return out
+
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Chunk]]:
     hasher = WordHasher(byte_class(b" \t" + BREAKS))
@@ -61,31 +74,39 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield rows, _Chunk(hasher, rows)
 
 
-def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of words and of pairs in one piece, with their counts in a chunk."""
+def _known(grams: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    bits = grams >> np.uint64(64 - FILTER_BITS)
+    return (frequent[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def _grams(batches: Iterator[pa.RecordBatch], size: int, frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Hashes of the phrases of ``size`` words, with their counts in a chunk, where both phrases one word shorter are frequent.
+
+    Without ``frequent``, single words and all pairs.
+    """
     for _, chunk in _chunks(batches):
-        grams, n = np.unique(np.concatenate([chunk.words, chunk.pairs[chunk.joined]]), return_counts=True)
+        if frequent is None:
+            found = np.concatenate([chunk.words, chunk.longer(2)[chunk.runs(2)]])
+        else:
+            shorter = _known(chunk.longer(size - 1), frequent)
+            found = chunk.longer(size)[chunk.runs(size) & shorter[:-1] & shorter[1:]]
+        grams, n = np.unique(found, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(n)], names=["hash", "n"])
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
     """Distinct suffixes of at most ``size`` words with their counts; rare words only count for their language."""
-    def known(grams):
-        bits = grams >> np.uint64(64 - FILTER_BITS)
-        return (frequent[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 > 0
-
     for rows, chunk in _chunks(batches):
         n = len(chunk.words)
         if not n:
             continue
-        length = known(chunk.words).astype(np.int64)
-        goes_on = np.append(chunk.joined & known(chunk.pairs), False)
-        key, open_ = np.where(length > 0, chunk.words, chunk.lang), length > 0
-        for k in range(1, size):
-            open_ = open_ & np.append(goes_on[k - 1 :], np.zeros(k - 1, bool))
-            after = np.append(chunk.words[k:], np.zeros(k, np.uint64))
-            key = np.where(open_, mix(key * _STEP + after), key)
-            length += open_
+        goes_on = _known(chunk.words, frequent)
+        length, key = goes_on.astype(np.int64), np.where(goes_on, chunk.words, chunk.lang)
+        for k in range(2, min(size, n) + 1):
+            phrases = chunk.longer(k)
+            goes_on = goes_on[: len(phrases)] & chunk.runs(k) & _known(phrases, frequent)
+            key[: len(phrases)][goes_on] = phrases[goes_on]
+            length[: len(phrases)] += goes_on
         _, first, counts = np.unique(key, return_index=True, return_counts=True)
         # Words and the gaps between them take turns in this array, which shares the memory of the texts.
         edges = np.stack([chunk.starts, chunk.ends], axis=1).ravel()
@@ -122,12 +143,18 @@ def _subtrees(suffixes: pa.Table, size: int) -> pa.Table:
     return pa.concat_tables(parts)
 
 
-def _frequent(docs: DataFrame, least: int) -> np.ndarray:
-    """A bitmap, of a fixed size, of the words and pairs that occur ``least`` times or more, by the top bits of their hashes."""
-    counted = docs.mapInArrow(_grams, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+def _frequent(docs: DataFrame, size: int, least: int) -> np.ndarray:
+    """A bitmap, of a fixed size, of the phrases of up to ``size`` words that occur ``least`` times or more, by hash.
+
+    Phrases grow by a word a round, and only where the shorter ones are frequent, so most texts drop out early.
+    """
     pages = np.zeros(((1 << FILTER_BITS) // PAGE_BITS, PAGE_BITS // 8), np.uint8)
-    for page, bits in marked_bits(counted.filter(F.col("n") >= least)).collect():
-        pages[page] = np.frombuffer(bits, np.uint8)
+    for k in range(2, max(size, 2) + 1):
+        shorter = docs.sparkSession.sparkContext.broadcast(pages.ravel() if k > 2 else None)
+        counted = docs.mapInArrow(lambda b, k=k, shorter=shorter: _grams(b, k, shorter.value), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+        pages = pages.copy()
+        for page, bits in marked_bits(counted.filter(F.col("n") >= least)).collect():
+            pages[page] |= np.frombuffer(bits, np.uint8)
     return pages.ravel()
 
 
@@ -137,7 +164,7 @@ def phrase_counts(docs: DataFrame, size: int = 3, least: int = 10) -> DataFrame:
     Every phrase that occurs ``least`` times or more in its language is there; phrase "" of size 0 counts all words.
     """
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").withColumn("salt", F.xxhash64("lang"))
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(rows, least))
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(rows, size, least))
     names = _names(size)
     text_columns = ", ".join(f"{name} string" for name in ("lang", *names))
     leaves = stored(rows.mapInArrow(lambda b: _suffixes(b, frequent.value, size), f"{text_columns}, n long")
