@@ -5,9 +5,9 @@ decisions. For every decision, each context of the last 0 to ``depth`` bytes kee
 the next bit, and context-tree weighting mixes the estimates of all depths: a context stops at its own estimate or
 passes on to the longer context, in proportion to how well each codes the training data.
 
-Counts cover every byte of every training text, and every context that occurs is part of the tree. The tree is a table:
-its weights are folded from the longest contexts to the shortest, and the mixed estimates are handed back down, one
-join a depth. Strings of bytes that the texts to score hold but the training texts don't take part with a count of
+Counts cover every byte of every training text, and every context that occurs is part of the tree. Strings of bytes are
+dealt out by the last two bytes of their context, so each task holds whole subtrees: it folds their weights from the
+longest contexts to the shortest and hands the mixed estimates back down. Strings of bytes that the texts to score hold but the training texts don't take part with a count of
 zero, so each ends up with the estimate of its longest known context.
 
 Byte strings above ``gram_share`` of all training bytes (at most ``1 / gram_share``) are looked up in the task, and so
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calltally.llm.common import batches_of, remainder, stored, table
@@ -36,8 +36,8 @@ WORD_SHARE = 5e-6
 SMOOTHING = 0.1
 END = b"\n"
 
-SCORED = ("row long, doc_id long, held_out boolean, n_tokens long, n_bytes long, score double, known long, "
-          "base double, word binary, gram long, times long")
+SCORED = ("row long, at binary, times long, text struct<doc_id: long, held_out: boolean, n_tokens: long, n_bytes: long, "
+          "score: double, known: long, base: double>")
 
 
 def _words(texts: pa.Array) -> list[list[bytes]]:
@@ -124,65 +124,141 @@ def corpus_grams(texts: DataFrame, depth: int = DEPTH) -> DataFrame:
     return texts.select("text").mapInArrow(run, "gram long")
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series after a shift by eight."""
-    shift = x
+    shift = x.copy()
     for k in range(1, 8):
-        shift = shift * (x + k)
+        shift *= x + k
     y = x + 8
-    return (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - F.log(shift)
+    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - np.log(shift)
 
 
-def gram_logs(grams: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """The log10 probability of each gram's last byte after the bytes before it: gram, log.
+def _weighed(zeros: np.ndarray, ones: np.ndarray, go: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """How much nodes trust their own estimates, and the log probability of all they code; ``go`` is that of their children."""
+    stop = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi)
+    stop = np.where(zeros + ones > 0, stop, 0.0)  # exact, as the driver adds up many nodes that never occur
+    if go is None:
+        return np.ones(len(stop)), stop
+    return 1 / (1 + np.exp(np.minimum(go - stop, 700.0))), np.logaddexp(stop, go) - math.log(2)
+
 
-    ``grams`` has each gram of ``depth + 1`` bytes once, with its count n in the training texts, which may be zero. A
-    node is a context with the bits of the next byte so far; its key is the context, then a one and those bits.
+def _handed_down(above: np.ndarray, zeros: np.ndarray, ones: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The rows mixed, left and one of nodes, from those of the shorter contexts ``above`` them.
+
+    ``mixed`` is what contexts up to here say that a one follows, as far as they stop; ``left`` is the share that goes
+    on; ``one`` is the estimate if no longer context is known. A node that training never met takes ``one`` over.
     """
-    bits = lambda rows: rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("i")).select(
-        *rows.columns, F.expr("(gram - (gram & 255)) | shiftleft(1L, i) | shiftright(gram & 255, 8 - i)").alias("key"),
-        F.expr("(shiftright(gram & 255, 7 - i) & 1) = 1").alias("bit"))
-    shorter = lambda d: F.col("key").bitwiseAND(F.lit((1 << (8 * d + 8)) - 1))
-    zeros, ones, stop, go = (F.col(c) for c in ("zeros", "ones", "stop", "go"))
-    levels: list[DataFrame] = []
-    for d in range(depth, -1, -1):
-        if d == depth:
-            # Dealt out by context, a gram moves once and not once for each of its bits.
-            dealt = bits(grams.select(F.shiftright("gram", 8).alias("context"), "gram", "n").repartition("context"))
-            level = dealt.groupBy("context", "key").agg(F.sum(F.when(~F.col("bit"), F.col("n")).otherwise(0)).alias("zeros"),
-                                            F.sum(F.when(F.col("bit"), F.col("n")).otherwise(0)).alias("ones"))
-        else:
-            level = levels[0].groupBy(shorter(d).alias("key")).agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("total").alias("go"))
-        level = level.withColumn("stop", _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi))
-        if d == depth:
-            weight, total = F.lit(1.0), stop
-        else:
-            weight, total = 1 / (1 + F.exp(go - stop)), F.greatest(stop, go) + F.log1p(F.exp(-F.abs(stop - go))) - math.log(2)
-        levels.insert(0, stored(level.select("key", "zeros", "ones", weight.alias("weight"), total.alias("total")), "tree_level"))
+    mixed, left, one = above
     estimate = (ones + 0.5) / (zeros + ones + 1)
-    mixed, left = F.col("mixed"), F.col("left")
-    above = None
-    for d, level in enumerate(levels):
-        if above is None:
-            level = level.withColumns({"mixed": F.lit(0.0), "left": F.lit(1.0), "one": F.lit(0.5)})
-        else:
-            level = level.withColumn("up", shorter(d - 1)).join(above.withColumnRenamed("key", "up"), "up")
-        # A node that training never met takes over what its longest known context says.
-        one = F.when(zeros + ones > 0, F.greatest(F.lit(1e-12), F.least(F.lit(1 - 1e-12), mixed + left * estimate))).otherwise(F.col("one"))
-        above = level.select("key", (mixed + left * F.col("weight") * estimate).alias("mixed"), (left * (1 - F.col("weight"))).alias("left"), one.alias("one"))
-    said = F.when(F.col("bit"), F.col("one")).otherwise(1 - F.col("one"))
-    return bits(grams.select("gram")).join(above.select("key", "one"), "key").groupBy("gram").agg(F.sum(F.log10(said)).alias("log"))
+    one = np.where(zeros + ones > 0, np.clip(mixed + left * estimate, 1e-12, 1 - 1e-12), one)
+    return np.stack([mixed + left * weight * estimate, left * (1 - weight), one])
+
+
+def _subtrees(grams: np.ndarray, counts: np.ndarray, bit: int, depth: int, top: int) -> tuple[list[tuple], np.ndarray]:
+    """The nodes for one bit of the next byte, from contexts of ``depth`` bytes to those of ``top``, and what the last ones code.
+
+    A node is a context with the bits of the next byte so far; its key is the context, then a one and those bits. Each
+    level has its keys, the place among them of each node of the level before, zeros, ones and weights.
+    """
+    byte = grams & np.uint64(255)
+    keys = grams - byte | np.uint64(1 << bit) | byte >> np.uint64(8 - bit)
+    ones = np.where(byte >> np.uint64(7 - bit) & np.uint64(1), counts, 0)
+    zeros, total, levels = counts - ones, None, []
+    for d in range(depth, top - 1, -1):
+        keys, up = np.unique(keys & np.uint64((1 << (8 * d + 8)) - 1), return_inverse=True)
+        zeros, ones = (np.bincount(up, x, len(keys)) for x in (zeros, ones))
+        weight, total = _weighed(zeros, ones, None if total is None else np.bincount(up, total, len(keys)))
+        levels.append((keys, up, zeros, ones, weight))
+    return levels, total
+
+
+def _whole_subtrees(batches: Iterator[pa.RecordBatch], top: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Grams and counts of sorted ``batches``, cut only where the last ``top`` bytes of the context change."""
+    held: list = []
+    for batch in batches:
+        held.append([batch.column(c).to_numpy() for c in ("ending", "gram", "n")])
+        if sum(len(h[0]) for h in held) >= 500_000:
+            ending, grams, counts = map(np.concatenate, zip(*held, strict=True))
+            cut = int(np.searchsorted(ending, ending[-1]))
+            if cut:
+                yield grams[:cut].astype(np.uint64), counts[:cut]
+            held = [[ending[cut:], grams[cut:], counts[cut:]]]
+    if held:
+        _, grams, counts = map(np.concatenate, zip(*held, strict=True))
+        yield grams.astype(np.uint64), counts
+
+
+def gram_logs(grams: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """The log10 probability of each gram's last byte after the bytes before it: gram, n, log.
+
+    ``grams`` has each gram of ``depth + 1`` bytes once, with its count n in the training texts, which may be zero;
+    ``depth`` is at least 1. Grams are dealt out by the last two bytes of their context, so whole subtrees lie in one
+    task. It folds them up to nodes of one context byte, of which there are at most 65,536; these are weighed on the
+    driver, and each task then hands their estimates down its subtrees.
+    """
+    top = min(2, depth)
+    ending = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << (8 * top)) - 1))
+    dealt = grams.select(ending.alias("ending"), "gram", "n").repartition("ending").sortWithinPartitions("ending")
+    parents = np.uint64((1 << (8 * top)) - 1)
+
+    def climb(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((3, 1 << (8 * top)))
+        for found, counts in _whole_subtrees(batches, top):
+            for bit in range(8):
+                levels, total = _subtrees(found, counts, bit, depth, top)
+                keys, _, zeros, ones, _ = levels[-1]
+                at = (keys & parents).astype(np.int64)
+                sums += np.stack([np.bincount(at, x, sums.shape[1]) for x in (zeros, ones, total)])
+        met = np.flatnonzero(sums[0] + sums[1])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (met, *sums[:, met])], names=["key", "zeros", "ones", "total"])
+
+    nodes = dealt.mapInArrow(climb, "key long, zeros double, ones double, total double").groupBy("key").agg(
+        *(F.sum(c).alias(c) for c in ("zeros", "ones", "total"))).toArrow()
+    zeros, ones, go = np.zeros((3, 1 << (8 * top)))
+    for name, values in (("zeros", zeros), ("ones", ones), ("total", go)):
+        values[nodes["key"].to_numpy()] = nodes[name].to_numpy()
+    levels = []
+    for d in range(top - 1, -1, -1):
+        weight, total = _weighed(zeros, ones, go)
+        levels.append((zeros, ones, weight))
+        if d:  # rows are the context's oldest byte, which the next level lacks
+            zeros, ones, go = (x.reshape(256, -1).sum(axis=0) for x in (zeros, ones, total))
+    above = np.array([[0.0], [1.0], [0.5]])
+    for zeros, ones, weight in reversed(levels):
+        above = _handed_down(np.tile(above, len(zeros) // above.shape[1]), zeros, ones, weight)
+    tops = grams.sparkSession.sparkContext.broadcast(above)
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found, counts in _whole_subtrees(batches, top):
+            logs = np.zeros(len(found))
+            for bit in range(8):
+                levels, _ = _subtrees(found, counts, bit, depth, top)
+                said = tops.value[:, (levels[-1][0] & parents).astype(np.int64)]
+                for _, up, zeros, ones, weight in reversed(levels):
+                    said = _handed_down(said, zeros, ones, weight)[:, up]
+                logs += np.log10(np.where(found >> np.uint64(7 - bit) & np.uint64(1), said[2], 1 - said[2]))
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(counts), pa.array(logs)], names=["gram", "n", "log"])
+
+    return dealt.mapInArrow(descend, "gram long, n long, log double")
+
+
+def _number_keys(numbers: np.ndarray) -> pa.Array:
+    """A line feed and eight bytes for each number; no word looks like that."""
+    keys = np.full((len(numbers), 9), END[0], dtype=np.uint8)
+    keys[:, 1:] = numbers.astype(">u8").view(np.uint8).reshape(-1, 8)
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(9), len(numbers), [None, pa.py_buffer(keys)]).cast(pa.binary())
 
 
 def _score(batches: Iterator[pa.RecordBatch], depth: int, grams, frequent) -> Iterator[pa.RecordBatch]:
     """A row for each text, one for each of its words that is not in ``frequent``, and one for each gram not in ``grams``."""
     (known_grams, gram_log), (logs, unseen) = grams.value, frequent.value
-    schema = pa.schema([(n, {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "binary": pa.binary()}[t])
-                        for n, t in (c.split() for c in SCORED.split(", "))])
+    whole = pa.struct([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_bytes", pa.int64()),
+                       ("score", pa.float64()), ("known", pa.int64()), ("base", pa.float64())])
 
-    def rows_of(**columns: pa.Array) -> pa.RecordBatch:
-        n = len(columns["row"])
-        return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(n, f.type)) for f in schema], schema=schema)
+    def rows_of(row: pa.Array, at: pa.Array, times: pa.Array | None = None, text: pa.Array | None = None) -> pa.RecordBatch:
+        n = len(row)
+        return pa.RecordBatch.from_arrays([row, at, pa.nulls(n, pa.int64()) if times is None else times, pa.nulls(n, whole) if text is None else text],
+                                          names=["row", "at", "times", "text"])
 
     for batch in batches:
         for start, stop in batches_of(batch.column("text")):
@@ -191,14 +267,14 @@ def _score(batches: Iterator[pa.RecordBatch], depth: int, grams, frequent) -> It
             keys, begins, ends = _grams(texts, depth)
             codes, found = pd.factorize(keys)
             at = np.searchsorted(known_grams, found)
-            hit = np.append(known_grams, np.uint64(2**64 - 1))[at] == found
-            each = np.where(hit, np.append(gram_log, 0.0)[at], 0.0)[codes]
+            hit = known_grams[at] == found
+            each = np.where(hit, gram_log[at], 0.0)[codes]
             scores = np.add.reduceat(np.append(each, 0.0), np.stack([begins, ends], 1).ravel())[::2]
             places = np.flatnonzero(~hit[codes])
             owner = np.searchsorted(ends, places, side="right")
             inside = places >= begins[owner]
             pairs, times = np.unique(owner[inside] * len(found) + codes[places[inside]], return_counts=True)
-            yield rows_of(row=pa.array(numbers[pairs // len(found)]), gram=pa.array(found[pairs % len(found)].astype(np.int64)), times=pa.array(times))
+            yield rows_of(pa.array(numbers[pairs // len(found)]), _number_keys(found[pairs % len(found)]), pa.array(times))
             known, base, rows, rare, times = [], [], [], [], []
             for row, words in zip(numbers.tolist(), texts, strict=True):
                 n, total = 1 - unseen, logs[END]
@@ -213,9 +289,11 @@ def _score(batches: Iterator[pa.RecordBatch], depth: int, grams, frequent) -> It
                         total += k * log
                 known.append(n)
                 base.append(total)
-            yield rows_of(row=part.column("row"), doc_id=part.column("doc_id"), held_out=part.column("held_out"), n_tokens=pa.array([len(w) + 1 for w in texts]),
-                          n_bytes=pa.array(ends - begins), score=pa.array(scores), known=pa.array(known), base=pa.array(base))
-            yield rows_of(row=pa.array(rows, pa.int64()), word=pa.array(rare, pa.binary()), times=pa.array(times, pa.int64()))
+            yield rows_of(pa.array(rows, pa.int64()), pa.array(rare, pa.binary()), pa.array(times, pa.int64()))
+            columns = [part.column("doc_id"), part.column("held_out"), pa.array([len(w) + 1 for w in texts]), pa.array(ends - begins),
+                       pa.array(scores), pa.array(known), pa.array(base, pa.float64())]
+            # The top bit keeps the keys of texts apart from those of grams; they only spread these rows over the join.
+            yield rows_of(part.column("row"), _number_keys(numbers.astype(np.uint64) | np.uint64(1 << 63)), text=pa.StructArray.from_arrays(columns, fields=list(whole)))
 
 
 def score_texts(docs: DataFrame, train: DataFrame, depth: int = DEPTH, gram_share: float = GRAM_SHARE,
@@ -243,33 +321,28 @@ def score_texts(docs: DataFrame, train: DataFrame, depth: int = DEPTH, gram_shar
     n_bytes = trained.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     grams = stored(trained.unionByName(corpus_grams(docs if fresh is None else fresh, depth).withColumn("n", F.lit(0).cast("long"))).groupBy("gram").agg(F.sum("n").alias("n")), "grams")
     logs = stored(gram_logs(grams, depth), "gram_logs")
-    often = grams.filter(F.col("n") >= max(1.0, n_bytes * gram_share)).join(logs, "gram").select("gram", "log").toArrow()
+    often = logs.filter(F.col("n") >= max(1.0, n_bytes * gram_share)).select("gram", "log").toArrow()
     keys, values = often["gram"].to_numpy().astype(np.uint64), often["log"].to_numpy()
     order = np.argsort(keys)
-    looked_up = spark.sparkContext.broadcast((keys[order], values[order]))
-
-    # Words hold no line feed, so keys that start with one are free for grams, and for a text's own row, which meets
-    # no value; its number spreads such rows over the join's tasks.
-    gram_key = F.concat(F.lit("\ng"), F.col("gram").cast("string")).cast("binary")
-    scored = (
-        docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "held_out", "text")
-        .mapInArrow(lambda b: _score(b, depth, looked_up, known), SCORED)
-        .withColumn("at", F.coalesce("word", gram_key, F.concat(F.lit("\n "), F.col("row").cast("string")).cast("binary")))
-    )
-    values = words.select(F.col("word").alias("at"), "n", F.lit(None).cast("double").alias("log")).unionByName(
-        logs.select(gram_key.alias("at"), F.lit(None).cast("long").alias("n"), "log"))
-    count = F.coalesce(F.col("n"), F.lit(0))
-    rare = F.col("word").isNotNull()
+    # The last entry is above all grams, so a search never ends behind the table.
+    looked_up = spark.sparkContext.broadcast((np.append(keys[order], np.uint64(2**64 - 1)), np.append(values[order], 0.0)))
+
+    scored = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "held_out", "text").mapInArrow(
+        lambda b: _score(b, depth, looked_up, known), SCORED)
+    gram_key = F.concat(F.lit(END), F.unhex(F.lpad(F.hex("gram"), 16, "0")))
+    values = words.select(F.col("word").alias("at"), F.log10((F.col("n") + SMOOTHING) / F.lit(whole)).alias("word_log"), F.lit(None).cast("double").alias("gram_log")).unionByName(
+        logs.select(gram_key.alias("at"), F.lit(None).cast("double").alias("word_log"), F.col("log").alias("gram_log")))
+    # A word that training never met finds no value.
+    word_log = F.when(F.col("gram_log").isNull(), F.coalesce("word_log", F.lit(log(0))))
     return (
         scored.join(values, "at", "left")
-        .select("row", "doc_id", "held_out", "n_tokens", "n_bytes",
-                F.when(F.col("gram").isNotNull(), F.col("times") * F.col("log")).otherwise(F.col("score")).alias("score"),
-                F.when(rare, F.when(count > 0, F.col("times")).otherwise(0)).otherwise(F.col("known")).alias("known"),
-                F.when(rare, F.col("times") * F.log10((count + SMOOTHING) / F.lit(whole))).otherwise(F.col("base")).alias("base"))
+        .select("row", "text", F.coalesce("text.score", F.col("times") * F.col("gram_log")).alias("score"),
+                F.coalesce("text.known", F.when(F.col("word_log").isNotNull(), F.col("times"))).alias("known"),
+                F.coalesce("text.base", F.col("times") * word_log).alias("base"))
         .groupBy("row")
-        .agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
+        .agg(F.max("text.doc_id").alias("doc_id"), F.max("text.held_out").alias("held_out"), F.max("text.n_tokens").alias("n_tokens"),
              F.sum("known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"), F.sum("base").alias("base_score"),
-             F.sum("score").alias("score"), (-F.sum("score") * math.log2(10) / F.max("n_bytes")).alias("bits_per_byte"))
+             F.sum("score").alias("score"), (-F.sum("score") * math.log2(10) / F.max("text.n_bytes")).alias("bits_per_byte"))
         .drop("row")
     )
 
