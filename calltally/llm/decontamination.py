@@ -2,15 +2,17 @@
 
 Texts are compared as lower-cased words of letters, digits and non-ASCII characters. Every run of ``size`` words of an
 item is a window (a shorter item is one window). Tasks hold the hashes of all windows, hash every run of words of a
-document at once, and confirm each match word by word. Benchmarks are small; one whose text exceeds ``slice_bytes``
-is scanned in slices of about that size, so what a task holds stays bounded.
+document at once, and confirm each match word by word in the benchmark's text. A window takes about 20 bytes, and its
+words are not copied. A benchmark whose text exceeds ``slice_bytes`` is scanned in slices of about that size, so what a
+task holds stays bounded.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +28,10 @@ SEPARATORS = bytes(range(0x00, 0x30)) + bytes(range(0x3A, 0x41)) + bytes(range(0
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 FOUND = "n_words long, hits array<int>, spans array<struct<start: int, end: int>>, items array<string>"
 
-_STEP = np.uint64(0xD6E8FEB86659FD93)
-
+#: Turns separators into spaces.
+SPACED = bytes(32 if b in SEPARATORS else b for b in range(256))
 
-def _lower(word: str) -> str:
-    """Lower-case A-Z alone."""
-    return word.lower() if word.isascii() else re.sub("[A-Z]+", lambda m: m[0].lower(), word)
+_STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
 def _runs(words: np.ndarray, size: int) -> np.ndarray:
@@ -43,18 +43,48 @@ def _runs(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def _windows(items: list[tuple[str | None, str]], size: int) -> dict[int, tuple[Lookup, dict]]:
-    """By length in words: the hashes of all windows, and for each hash its windows with their items."""
+class Windows(NamedTuple):
+    """All windows of a benchmark, as places in one text of its lower-cased words, each followed by a space."""
+
+    text: bytes
+    #: Where each word starts in ``text``, with a closing entry.
+    starts: np.ndarray
+    #: The number of each item's first word, and the items' ids.
+    firsts: np.ndarray
+    items: list[str | None]
+    #: By length in words: the hashes of all windows, and the first word of each in the hashes' order.
+    found: dict[int, tuple[Lookup, np.ndarray]]
+
+    def owners(self, k: int, at: int, said: bytes) -> set[str | None]:
+        """The items with the window ``said`` of ``k`` words, whose hash first stands at ``at``."""
+        lookup, places = self.found[k]
+        last = np.searchsorted(lookup.known, lookup.known[at], side="right")
+        same = [w for w in places[at:last].tolist() if self.text[self.starts[w] : self.starts[w + k] - 1] == said]
+        return {self.items[i] for i in np.searchsorted(self.firsts, same, side="right") - 1}
+
+
+def _windows(items: Iterable[tuple[str | None, str]], size: int) -> Windows:
     hasher = WordHasher(byte_class(SEPARATORS))
-    found: dict = defaultdict(lambda: defaultdict(lambda: defaultdict(set)))
+    texts, lengths, firsts, names = [], [np.zeros(1, np.int64)], [], []
+    hashes, places = defaultdict(list), defaultdict(list)
+    n = 0
     for item, text in items:
-        words = tuple(map(_lower, WORD.findall(text)))
+        words = text.encode().lower().translate(SPACED).split()
         if words:
             k = min(size, len(words))
-            hashes, _ = hasher(pa.array([text]))
-            for i, h in enumerate(_runs(hashes, k).tolist()):
-                found[k][h][words[i : i + k]].add(item)
-    return {k: (Lookup(np.array(list(by), dtype=np.uint64)), {h: {w: sorted(x - {None}) for w, x in v.items()} for h, v in by.items()}) for k, by in found.items()}
+            runs = _runs(hasher(pa.array([text]))[0], k)
+            hashes[k].append(runs)
+            places[k].append(np.arange(n, n + len(runs), dtype=np.int32))
+            texts.append(b" ".join(words) + b" ")
+            lengths.append(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+            firsts.append(n)
+            names.append(item)
+            n += len(words)
+    found = {}
+    for k, parts in hashes.items():
+        joined = np.concatenate(parts)
+        found[k] = (Lookup(joined), np.concatenate(places[k])[np.argsort(joined, kind="stable")])
+    return Windows(b"".join(texts), np.cumsum(np.concatenate(lengths)), np.array(firsts, dtype=np.int64), names, found)
 
 
 def _scan(batches: Iterator[pa.RecordBatch], windows) -> Iterator[pa.RecordBatch]:
@@ -65,24 +95,25 @@ def _scan(batches: Iterator[pa.RecordBatch], windows) -> Iterator[pa.RecordBatch
             part = texts.slice(start, stop - start)
             words, firsts = hasher(part)
             near = defaultdict(list)  # of each text: where a window may begin, and its length
-            for k, (hashes, _) in windows.value.items():
-                runs = _runs(words, k)
-                begins, _ = hashes(runs)
+            for k, (hashes, _) in windows.value.found.items():
+                begins, at = hashes(_runs(words, k))
                 owner = np.searchsorted(firsts, begins, side="right") - 1
                 inside = begins + k <= firsts[owner + 1]
-                for row, i, h in zip(owner[inside].tolist(), begins[inside].tolist(), runs[begins[inside]].tolist(), strict=True):
+                for row, i, h in zip(owner[inside].tolist(), begins[inside].tolist(), at[inside].tolist(), strict=True):
                     near[row].append((i - int(firsts[row]), k, h))
+            met: dict = {}
             hits, spans, items = [[] for _ in part], [[] for _ in part], [[] for _ in part]
             for row, places in near.items():
                 matches = list(WORD.finditer(part[row].as_py()))
                 seen, owners = set(), set()
                 for i, k, h in places:
-                    said = tuple(_lower(m[0]) for m in matches[i : i + k])
-                    found = windows.value[k][1][h].get(said)
-                    if found is not None:
+                    said = " ".join(m[0] for m in matches[i : i + k]).encode().lower()
+                    if (k, said) not in met:
+                        met[k, said] = windows.value.owners(k, h, said)
+                    if met[k, said]:
                         seen.update(range(i, i + k))
-                        owners.update(found)
-                hits[row], items[row] = sorted(seen), sorted(owners)
+                        owners.update(met[k, said])
+                hits[row], items[row] = sorted(seen), sorted(owners - {None})
                 for i in hits[row]:  # runs of hit words, from the first one's start to the last one's end
                     if i - 1 in seen:
                         spans[row][-1]["end"] = matches[i].end()
@@ -121,7 +152,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, sli
 
     def scan(source: DataFrame, k: int) -> DataFrame:
         part = named.filter(F.pmod(F.xxhash64("item", "text"), F.lit(slices)) == k)
-        windows = spark.sparkContext.broadcast(_windows([tuple(r) for r in part.toLocalIterator()], size))
+        windows = spark.sparkContext.broadcast(_windows(map(tuple, part.toLocalIterator()), size))
         return add_columns(source, lambda b: _scan(b, windows), FOUND, "text")
 
     if slices == 1:

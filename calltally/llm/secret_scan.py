@@ -3,17 +3,19 @@
 Assignments to names such as password, access key ids and long hexadecimal runs are found by pattern. Every other long
 token that could hold encoded bytes goes through a battery of tests in the alphabet of its inferred encoding: a
 chi-squared test that all symbols are equally frequent, a runs test about the alphabet's middle, and the correlation of
-neighbouring symbols. Their p-values are combined into one. Over the whole corpus, and for each length class on its
+neighbouring symbols. Their joint value gives one p-value, by its rank among random tokens of that length. Over the whole corpus, and for each length class on its
 own, the Benjamini-Hochberg rule then says which tokens are surely not random; the others are reported. The rule keeps
 the share of true secrets among the dismissed tokens under ``rate`` in each class, however many tokens there are.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,40 +43,57 @@ RUNS = (re.compile(r"[A-Za-z0-9+/]{20,}"), re.compile(r"[A-Za-z0-9_-]{20,}"))
 RATE = 0.01
 #: p-values are counted by their logarithm, down to 10 to the -30, in steps of a twentieth.
 STEPS, LEAST = 20, -30
+#: Random tokens that a token is compared with, and the most symbols that they have.
+DRAWS, LONG = 20_000, 256
 
 SPAN = "struct<start: int, kind: int, end: int>"
 FOUND = f"base array<{SPAN}>, tokens array<struct<start: int, end: int, length_class: int, step: int>>"
 
 
-def _upper(z: float) -> float:
-    """The chance that a standard normal value exceeds ``z``."""
-    return max(0.5 * math.erfc(z / math.sqrt(2)), 1e-300)
+def _battery(at: np.ndarray, k: int) -> np.ndarray:
+    """How far each row of ``at``, symbols from 0 to ``k - 1``, is from random in the three tests together.
+
+    Each test's value is centred and scaled as for equally likely symbols; their squares are added up. Uneven symbols
+    count, overly even ones don't.
+    """
+    m, n = at.shape
+    counts = np.bincount((np.arange(m)[:, None] * k + at).ravel(), minlength=m * k).reshape(m, k)
+    uniform = ((counts**2).sum(axis=1) * k / n - n - (k - 1)) / math.sqrt(2 * (k - 1) * (1 - 1 / n))
+    high = 2 * at >= k
+    # With symbols equally likely on both sides of the middle, each neighbour differs with chance one half.
+    runs = ((high[:, 1:] != high[:, :-1]).sum(axis=1) - (n - 1) / 2) / math.sqrt((n - 1) / 4)
+    off = at - (k - 1) / 2
+    serial = (off[:, 1:] * off[:, :-1]).sum(axis=1) / ((k * k - 1) / 12 * math.sqrt(n - 1))
+    return np.maximum(uniform, 0) ** 2 + runs**2 + serial**2
+
+
+@functools.lru_cache(maxsize=1024)
+def _random_values(n: int, k: int) -> np.ndarray:
+    """Sorted battery values of ``DRAWS`` random tokens of ``n`` symbols; always the same ones."""
+    rng, rows = np.random.default_rng([n, k]), max(1, 1_000_000 // n)
+    return np.sort(np.concatenate([_battery(rng.integers(0, k, (min(rows, DRAWS - i), n)), k) for i in range(0, DRAWS, rows)]))
 
 
 def randomness(token: str) -> float | None:
-    """The combined p-value that ``token`` is a run of equally likely symbols; None if it can't be encoded bytes.
+    """The p-value that ``token`` is a run of equally likely symbols; None if it can't be encoded bytes.
 
     A token without a letter is a number; one without a digit is a word or a name, unless capitals follow small letters.
-    The chi-squared value is compared with its exact mean and variance at this length, so short tokens are judged fairly.
+    The three tests depend on each other and are far from normal in short tokens, so the value is ranked among those of
+    random tokens of the same alphabet and length (of ``LONG`` symbols for longer ones, where it hardly changes any
+    more). Beyond all of these the p-value falls as fast as over their last hundredth.
     """
     if not re.search("[A-Za-z]", token) or not re.search("[0-9]|[a-z].*[A-Z]", token):
         return None
     symbols = next((s for form, s in ENCODINGS if form.match(token)), None)
     if symbols is None:
         return None
-    n, k = len(token), len(symbols)
-    at = [symbols.index(c) for c in token]
-    spread = sum(token.count(c) ** 2 for c in set(token)) * k / n - n
-    uniform = _upper((spread - (k - 1)) / math.sqrt(2 * (k - 1) * (1 - 1 / n)))
-    high = [2 * x >= k for x in at]
-    ups = sum(high)
-    changes = sum(a != b for a, b in zip(high, high[1:], strict=False))
-    # With symbols equally likely on both sides of the middle, each neighbour differs with chance one half.
-    runs = 2 * _upper(abs(changes - (n - 1) / 2) / math.sqrt((n - 1) / 4)) if 0 < ups < n else 2.0 ** (1 - n)
-    middle, variance = (k - 1) / 2, (k * k - 1) / 12
-    serial = 2 * _upper(abs(sum((a - middle) * (b - middle) for a, b in zip(at, at[1:], strict=False))) / (variance * math.sqrt(n - 1)))
-    half = -sum(math.log(max(min(p, 1.0), 1e-300)) for p in (uniform, runs, serial))
-    return math.exp(-half) * (1 + half + half * half / 2)  # Fisher's sum over three tests
+    value = _battery(np.array([[symbols.index(c) for c in token]]), len(symbols))[0]
+    drawn = _random_values(min(len(token), LONG), len(symbols))
+    p = float(DRAWS - np.searchsorted(drawn, value) + 1) / (DRAWS + 1)
+    if value > drawn[-1]:
+        most, high = math.sqrt(drawn[-1]), math.sqrt(drawn[-DRAWS // 100])
+        p *= math.exp(-min(math.log(DRAWS / 100) * (math.sqrt(value) - most) / (most - high), 600.0))
+    return p
 
 
 def _candidates(text: str) -> Iterator[re.Match]:
@@ -100,7 +119,7 @@ def _spans(text: str) -> tuple[list[dict], list[dict]]:
     for m in _candidates(text):
         p = randomness(m[0])
         if p is not None:
-            step = max(LEAST * STEPS, math.floor(math.log10(max(p, 1e-300)) * STEPS))
+            step = max(LEAST * STEPS, math.floor(math.log10(p) * STEPS))
             tokens.append({"start": m.start(), "end": m.end(), "length_class": min((m.end() - m.start()).bit_length(), 12), "step": step})
     tokens = [t for t in tokens if not any(a < t["end"] and t["start"] < b for a, _, b in found)]
     return [{"start": a, "kind": kind, "end": b} for a, kind, b in sorted(found)], tokens

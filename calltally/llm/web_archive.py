@@ -53,8 +53,16 @@ def _record(page_id: int | None, row: int, url: str | None, payload: bytes, refe
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
+def _arrow_uri(path: str) -> str:
+    """Spark's name for a place as Arrow calls it: S3 connectors share one scheme, and DBFS is mounted as a folder."""
+    scheme, colon, rest = path.partition(":")
+    if scheme in ("s3a", "s3n"):
+        return f"s3:{rest}"
+    return f"/dbfs/{rest.lstrip('/')}" if scheme == "dbfs" and colon else path
+
+
 def _opened(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(_arrow_uri(path))
 
 
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
