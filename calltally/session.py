@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -59,3 +60,30 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) ->
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in any store that Spark reads."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
+def last_existing(spark: SparkSession, path: Callable[[int], str]) -> int:
+    """The last number whose ``path`` exists, where those of 0 up to it do; -1 if there is none.
+
+    It doubles a bound and then halves the gap, so thousands of folders take some twenty looks and no listing.
+    """
+    end = 1
+    while path_exists(spark, path(end - 1)):
+        end *= 2
+    start = end // 2 - 1
+    end -= 1
+    while end - start > 1:
+        middle = (start + end) // 2
+        start, end = (middle, end) if path_exists(spark, path(middle)) else (start, middle)
+    return start
