@@ -8,7 +8,7 @@ Sets that agree on a band of coordinates share a bucket. Buckets only propose pa
 sets. A bucket first compares its members with its hub, the text that shares most buckets with others. Members that are
 then linked, directly or through others, need no further comparison. Those left apart are compared with the rest by
 their differences from the hub: two sets can only be alike enough if they share a minimum of those differences, which
-their sizes and their overlaps with the hub give exactly. So they meet in a join on the first few differences, and a
+their sizes and their overlaps with the hub give exactly. So they meet in a join on their rarest differences, and a
 group of thousands of copies costs a few comparisons a member, while no proposed link between different groups is lost.
 """
 
@@ -151,7 +151,8 @@ def _sharing_differences(around: DataFrame, sets: DataFrame, similarity: int) ->
     Let sets x and y share ``x_h`` and ``y_h`` shingles with the hub h, and ``o`` of their differences from it. They share
     ``x_h + y_h - |h| + o`` shingles, so they are alike enough only if ``unit * o >= need(x) + need(y)`` as below. With all
     differences in one fixed order, the first one shared has at least ``o`` left in both lists, itself included; later
-    ones than the least possible ``o`` allows are left out. Shingles that the hub lacks come first, as fewer texts share them.
+    ones than the least possible ``o`` allows are left out. Those that the fewest texts around the hub have come first, so
+    a difference that a whole group shares hardly ever brings two texts together by itself.
     """
     unit = 2 * (100 + similarity)
     met = (around.join(sets.select("node", F.col("shingles").alias("x")), "node")
@@ -162,10 +163,14 @@ def _sharing_differences(around: DataFrame, sets: DataFrame, similarity: int) ->
     # No text needs less than the hub itself; a text that is not linked with the hub needs more than the opposite of that.
     least = F.when(F.col("away"), -1).otherwise(1) * (100 - similarity) * F.col("n_hub")
     lists = met.select("hub", "node", "label", "away", need.alias("need"), (need + least).alias("floor"), F.concat("added", "missing").alias("differences"))
-    total = F.size("differences")
-    some = F.least(total, F.greatest(F.lit(0), F.floor(total - F.col("floor") / unit).cast("int") + 1))
-    first = stored(lists.select("hub", "node", "label", "away", "need", total.alias("total"), F.posexplode(F.slice("differences", F.lit(1), some)).alias("at", "difference"))
-                   .select("hub", "difference", "node", "label", "away", "need", (unit * (F.col("total") - F.col("at"))).alias("left")), "differences")
+    lists = stored(lists.withColumn("total", F.size("differences")).filter(unit * F.col("total") >= F.col("floor")), "differences")
+    each = lists.select("hub", "node", F.explode("differences").alias("difference"))
+    # A difference that no other text has meets nothing, but it counts as one of those that come first.
+    common = each.groupBy("hub", "difference").agg(F.count("*").alias("holders")).filter("holders > 1")
+    from_last = F.row_number().over(Window.partitionBy("hub", "node").orderBy(F.desc("holders"), F.desc("difference")))
+    first = stored(each.join(common, ["hub", "difference"]).withColumn("left", unit * from_last)
+                   .join(lists.drop("differences", "total"), ["hub", "node"]).filter(F.col("left") >= F.col("floor"))
+                   .select("hub", "difference", "node", "label", "away", "need", "left"), "shared")
     other = first.select("hub", "difference", *(F.col(c).alias(f"{c}_2") for c in ("node", "label", "away", "need", "left")))
     return (first.filter("away").join(other, ["hub", "difference"])
             .filter("label <> label_2 AND (NOT away_2 OR node < node_2) AND least(left, left_2) >= need + need_2")
