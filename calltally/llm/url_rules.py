@@ -1,6 +1,6 @@
 """Allows or blocks URLs by fixed rules for hosts and paths, and beyond them by rules mined from labelled URLs.
 
-FP-growth finds combinations of URL tokens that are frequent among labelled URLs. A combination with one label in
+FP-growth finds combinations of URL tokens that are frequent among labelled URLs, and PrefixSpan those of long URLs. A combination with one label in
 nearly all its URLs becomes a rule. Rules are matched by an inverted index: each is filed under its rarest token, so a
 URL looks only at rules of tokens that it has.
 """
@@ -11,7 +11,7 @@ import json
 from collections import defaultdict
 from itertools import combinations
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ MIN_SUPPORT = 0.002
 MIN_CONFIDENCE = 0.9
 #: Most tokens of one mined rule.
 WIDTH = 3
-#: Most tokens of one URL that are combined.
+#: Most tokens of one URL that FP-growth combines; URLs with more are mined by PrefixSpan.
 BREADTH = 12
 #: Words in host names of gambling, advertising, spam, pill and adult sites.
 UNWANTED = "adult ads bet bets betting casino gambling pills poker porn sex slots spam viagra xxx".split()
@@ -56,15 +56,29 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(F.when(host == "", F.array().cast("array<string>")).otherwise(F.concat(suffixes, words)), steps))
 
 
+def _combinations(baskets: DataFrame, min_support: float, breadth: int) -> DataFrame:
+    """Combinations of 2 to ``WIDTH`` items that may be frequent in ``baskets`` (items): tokens.
+
+    FP-growth combines any number of items, exponentially many in a long basket, so baskets of more than ``breadth`` items
+    go to PrefixSpan, which stops at ``WIDTH``. What is frequent among all baskets is frequent in one of these two parts.
+    """
+    short = F.size("items") <= breadth
+    found = FPGrowth(itemsCol="items", minSupport=min_support).fit(baskets.filter(short)).freqItemsets.select(F.col("items").alias("tokens"))
+    long = baskets.filter(~short).select(F.transform("items", lambda t: F.array(t)).alias("sequence"))
+    if long.limit(1).count():
+        grown = PrefixSpan(minSupport=min_support, maxPatternLength=WIDTH).findFrequentSequentialPatterns(long)
+        found = found.union(grown.select(F.flatten("sequence")))
+    return found.filter(F.size("tokens").between(2, WIDTH))
+
+
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE,
                breadth: int = BREADTH) -> list[tuple[tuple[str, ...], str, float]]:
     """Rules from ``labelled`` (tokens, verdict): token combinations, their verdict and its confidence.
 
     Single tokens are counted first. One that always has the same verdict needs no company, so only the others are
-    combined: of each URL the ``breadth`` with the clearest verdicts, which keeps long paths from growing
-    exponentially many combinations. A combination is dropped if a part of it already is a rule for the same verdict
-    with the same confidence or more. At most ``1 / min_support`` single tokens are frequent for each token place,
-    which bounds the rules.
+    combined, all of them, in each URL. Every combination found is then counted over all URLs. A combination is dropped
+    if a part of it already is a rule for the same verdict with the same confidence or more. At most ``1 / min_support``
+    single tokens are frequent for each token place, which bounds the rules.
     """
     least = min_support * labelled.count()
     singles = (
@@ -72,20 +86,19 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confid
         .groupBy("token").agg(F.sum("count").alias("all"), F.max(F.struct("count", "verdict")).alias("top"))
         .filter(F.col("all") >= max(1.0, least)).select("token", "all", "top.count", "top.verdict").collect())
     sure = [((r.token,), r.verdict, r["count"] / r.all) for r in singles if r["count"] >= max(least, min_confidence * r.all)]
-    mixed = [r.token for r in sorted(singles, key=lambda r: (-r["count"] / r.all, r.token)) if r["count"] < r.all]
+    mixed = [r.token for r in sorted(singles, key=lambda r: (r.all, r.token)) if r["count"] < r.all]
     if len(mixed) > 1:
-        clearest = F.slice(F.array_intersect(F.from_json(F.lit(json.dumps(mixed)), "array<string>"), F.col("tokens")), 1, breadth)
-        baskets = labelled.select(F.array_append(clearest, F.concat(F.lit("verdict:"), "verdict")).alias("items"))
-        found = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets).freqItemsets
-        marks = F.filter("items", lambda t: t.startswith("verdict:"))
-        sides = (found.select(F.array_sort("items").alias("items"), "freq")
-                 .select(F.filter("items", lambda t: ~t.startswith("verdict:")).alias("tokens"), marks.alias("marks"), "freq")
-                 .filter(F.size("tokens").between(2, WIDTH)))
-        whole = sides.filter(F.size("marks") == 0).select("tokens", F.col("freq").alias("all"))
-        rules = (sides.filter(F.size("marks") == 1).join(whole, "tokens")
-                 .select("tokens", F.substring(F.col("marks")[0], 9, 100).alias("verdict"), (F.col("freq") / F.col("all")).alias("confidence"))
-                 .filter(F.col("confidence") >= min_confidence))
-        sure += [(tuple(r.tokens), r.verdict, r.confidence) for r in rules.collect()]
+        in_order = lambda tokens: F.array_intersect(F.from_json(F.lit(json.dumps(mixed)), "array<string>"), F.col(tokens))
+        baskets = stored(labelled.select(in_order("tokens").alias("items"), "verdict"), "baskets")
+        whole = _combinations(baskets, min_support, breadth).select(in_order("tokens").alias("tokens")).distinct()
+        # Equal baskets are looked at once. A combination is filed under its rarest token, which comes first.
+        found = (baskets.groupBy("items", "verdict").agg(F.count("*").alias("urls")).select("items", "verdict", "urls", F.explode("items").alias("token"))
+                 .join(whole.withColumn("token", F.col("tokens")[0]), "token").filter(F.size(F.array_except("tokens", "items")) == 0)
+                 .groupBy("tokens", "verdict").agg(F.sum("urls").alias("count")))
+        rules = (found.groupBy("tokens").agg(F.sum("count").alias("all"), F.collect_list(F.struct("verdict", "count")).alias("sides"))
+                 .select("tokens", "all", F.inline("sides")).withColumn("confidence", F.col("count") / F.col("all"))
+                 .filter((F.col("count") >= least) & (F.col("confidence") >= min_confidence)))
+        sure += [(tuple(sorted(r.tokens)), r.verdict, r.confidence) for r in rules.collect()]
     kept: dict[tuple[str, ...], tuple[str, float]] = {}
     for tokens, verdict, confidence in sorted(sure, key=lambda r: (len(r[0]), r[0])):
         parts = (p for n in range(1, len(tokens)) for p in combinations(tokens, n))
