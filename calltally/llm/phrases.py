@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from calltally.llm.common import FILTER_BITS, PAGE_BITS, WordHasher, batches_of, byte_class, marked_bits, mix, stored, table
+from calltally.llm.common import FILTER_BITS, PAGE_BITS, WordHasher, batches_of, byte_class, marked_bits, mix, shuffles_released, stored, table
 
 #: Phrases end at these characters and at line breaks; words end also at spaces and tabs.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -191,7 +191,8 @@ def collocations(docs: DataFrame, size: int = 3, least: int = 10, covered: int =
     ``top`` are returned, ties ordered by count, then phrase. A null language is ``und``; null and empty texts hold no
     words; repeated rows count each time; other columns are ignored.
     """
-    counts = stored(phrase_counts(docs, size, least).filter((F.col("n") >= least) | (F.col("size") == 0)), "phrases")
+    with shuffles_released(docs.sparkSession):
+        counts = stored(phrase_counts(docs, size, least).filter((F.col("n") >= least) | (F.col("size") == 0)), "phrases")
     found = counts.filter("size > 1").select("lang", "phrase", "size", F.col("n").alias("a"), F.split("phrase", " ").alias("words"))
     part = lambda start, length: F.array_join(F.slice("words", start, length), " ")
     cuts = found.select("lang", "phrase", "a", "size", "words", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k")).select(

@@ -4,7 +4,9 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -59,6 +61,18 @@ def test_phrases_match_a_plain_recount(spark, monkeypatch):
     assert phrases.collocations(docs.limit(0)).count() == 0
 
 
+def test_counting_phrases_leaves_no_shuffle_files(spark):
+    folders = [str(f) for f in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+    files = lambda: {f for folder in folders for f in Path(folder).rglob("shuffle_*")}
+    docs = spark.createDataFrame([("en", chatter(i, 400)) for i in range(9)], "lang string, text string")
+    before = files()
+    found = phrases.collocations(docs)
+    began = time.monotonic()
+    while (left := files() - before) and time.monotonic() - began < 10:
+        time.sleep(0.2)
+    assert not left and found.count() > 10
+
+
 def test_document_phrases_match_a_plain_recount(spark, sf001):
     rows = [(r.lang, r.text) for r in table(spark, sf001, "documents").collect()]
     got = {tuple(r) for r in phrases.document_phrases(spark, sf001).select(*COLUMNS).collect()}
